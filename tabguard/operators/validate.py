@@ -456,3 +456,75 @@ def psi_check(df: DataFrame, is_baseline, columns: Sequence[str], threshold: flo
     return quarts.select("column_name").join(scored, "column_name", "left").select(
         "column_name", "psi", F.coalesce(F.col("psi") > F.lit(float(threshold)), F.lit(False)).alias("flagged")
     )
+
+
+def batch_validation(
+    spark: SparkSession,
+    df: DataFrame,
+    contract: Contract,
+    columns: Sequence[str],
+    batch_col: str = "batch_id",
+    threshold: float | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Validate every batch at once, each against the batch before it.
+
+    One grouped aggregate computes per batch the row count, the null and
+    range rule counts and the column means; schema findings come from the
+    schema alone. Returns ``(summary, findings)``: one summary row per batch
+    (n_rows, schema_valid, n_errors, n_warnings, has_baseline,
+    drift_detected, drift_score) and the findings of every batch.
+    """
+    from tabguard.functions.columns import drift_score, drifted
+
+    if threshold is None:
+        threshold = contract.threshold("drift", 0.1)
+    exprs, specs = _rule_aggregates(df, contract)
+    agg = df.groupBy(col(batch_col)).agg(
+        F.count(F.lit(1)).alias("_n"),
+        *exprs,
+        *[F.avg(cleaned(df, c)).alias(f"_mean_{i}") for i, c in enumerate(columns)],
+    )
+    agg = agg.persist()
+    # Schema findings depend on the schema only: a few rows, known up front.
+    schema_list = schema_findings(spark, df, contract).collect()
+    n_schema_errors = sum(1 for r in schema_list if r["severity"] == "error")
+    n_schema_warnings = len(schema_list) - n_schema_errors
+    data_rows = _findings_from_aggregate(agg, specs, [batch_col]).drop("bound")
+    per_batch_warn = data_rows.groupBy(col(batch_col)).agg(F.count(F.lit(1)).alias("_w"))
+    means = agg.select(
+        col(batch_col),
+        F.explode(
+            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_mean_{i}").alias("m")) for i, c in enumerate(columns)])
+        ).alias("_r"),
+    ).select(col(batch_col), "_r.*")
+    w = Window.partitionBy("column_name").orderBy(col(batch_col))
+    scored = means.select(
+        col(batch_col), "column_name", "m", F.lag(col(batch_col)).over(w).alias("_prev"), F.lag("m").over(w).alias("_pm")
+    ).withColumn("score", drift_score(F.col("m"), F.col("_pm"), "signed"))
+    drift = scored.groupBy(col(batch_col)).agg(
+        F.max(F.col("_prev").isNotNull()).alias("has_baseline"),
+        F.coalesce(F.bool_or(F.when(F.col("_prev").isNotNull(), drifted(F.col("score"), threshold))), F.lit(False)).alias("_dd"),
+        F.avg(F.when(F.col("_prev").isNotNull(), F.col("score"))).alias("_ds"),
+    )
+    summary = (
+        agg.select(col(batch_col), F.col("_n").alias("n_rows"))
+        .join(per_batch_warn, batch_col, "left")
+        .join(drift, batch_col, "left")
+        .select(
+            col(batch_col),
+            "n_rows",
+            F.lit(n_schema_errors == 0).alias("schema_valid"),
+            F.lit(n_schema_errors).cast("long").alias("n_errors"),
+            (F.lit(n_schema_warnings) + F.coalesce(F.col("_w"), F.lit(0))).cast("long").alias("n_warnings"),
+            F.coalesce(F.col("has_baseline"), F.lit(False)).alias("has_baseline"),
+            F.when(F.col("has_baseline"), F.col("_dd")).otherwise(F.lit(False)).alias("drift_detected"),
+            F.when(F.col("has_baseline"), F.coalesce(F.col("_ds"), F.lit(0.0))).otherwise(F.lit(0.0)).alias("drift_score"),
+        )
+    )
+    findings = data_rows
+    if schema_list:
+        findings = agg.select(
+            col(batch_col),
+            F.explode(F.array(*[F.struct(*[F.lit(r[f.name]).cast(f.dataType).alias(f.name) for f in FINDING_SCHEMA.fields]) for r in schema_list])).alias("_f"),
+        ).select(col(batch_col), "_f.*").unionByName(data_rows)
+    return summary, findings

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,14 +20,19 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs that persist state write below it, because it is the one place every
-    executor and the driver can reach. It is never guessed: a session without
-    it is a configuration error.
+    executor and the driver can reach. On a cluster a session without it is
+    a configuration error; a local session gets a private folder.
     """
     found = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not found:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder that every executor can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder that every executor can reach"
+            )
+        # A single-machine session has one file system, so a private folder
+        # is shared by definition.
+        found = tempfile.mkdtemp(prefix="tabguard-ckpt-")
+        spark.sparkContext.setCheckpointDir(found)
     return found.rstrip("/")
 
 
