@@ -108,7 +108,15 @@ def describe_numeric(
     """
     cols = list(columns) if columns is not None else profile_columns(df, [*KEY_COLUMNS, *group_cols])
     long_df = to_long_form(df, cols, group_cols)
-    return describe_long(long_df, group_cols, exact=exact)
+    out = describe_long(long_df, group_cols, exact=exact)
+    if group_cols or not cols:
+        return out
+    # Every column gets a row even when the table is empty (count 0).
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    return names.join(out, "column_name", "left").select(
+        "column_name", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
+        *[c for c in out.columns if c not in ("column_name", "count")]
+    )
 
 
 def batch_profiles(df: DataFrame, batch_col: str = "batch_id", columns: Sequence[str] | None = None) -> DataFrame:
