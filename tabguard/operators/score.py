@@ -91,22 +91,28 @@ def scoring_params(models: DataFrame, weights: DataFrame) -> DataFrame:
     )
 
 
-def linear_scores(vec: Column, mean: Column, scale: Column, weights: Column, intercepts: Column, labels: Column):
-    """Softmax class probabilities, predicted label and confidence of a linear model."""
+def linear_scores(df: DataFrame, vec: Column, mean: Column, scale: Column, weights: Column, intercepts: Column,
+                  labels: Column) -> DataFrame:
+    """Add ``_prob`` (softmax, ascending label), ``_pred`` (label) and ``_conf``.
+
+    Each intermediate array gets its own projection, so scaled values and
+    logits are computed once per row instead of being inlined into every
+    expression that reads them.
+    """
     z = F.transform(vec, lambda x, i: (x - F.get(mean, i)) / F.get(scale, i))
+    step = df.withColumn("_z", z)
     logits = F.transform(
         weights,
         lambda w, c: F.get(intercepts, c)
-        + F.aggregate(F.zip_with(w, z, lambda a, b: a * b), F.lit(0.0), lambda acc, t: acc + t),
+        + F.aggregate(F.zip_with(w, F.col("_z"), lambda a, b: a * b), F.lit(0.0), lambda acc, t: acc + t),
     )
-    top = F.array_max(logits)
-    e = F.transform(logits, lambda l: F.exp(l - top))
-    total = F.aggregate(e, F.lit(0.0), lambda acc, t: acc + t)
-    prob = F.transform(e, lambda t: t / total)
-    best = F.array_max(prob)
+    step = step.withColumn("_logit", logits)
+    step = step.withColumn("_e", F.transform("_logit", lambda l: F.exp(l - F.array_max("_logit"))))
+    step = step.withColumn("_prob", F.transform("_e", lambda t: t / F.aggregate("_e", F.lit(0.0), lambda acc, u: acc + u)))
+    step = step.withColumn("_conf", F.array_max("_prob"))
     # The first position holding the maximum: ties go to the lowest label.
-    pos = F.array_position(prob, best)
-    return prob, F.get(labels, (pos - 1).cast("int")), best
+    step = step.withColumn("_pred", F.get(labels, (F.array_position("_prob", F.col("_conf")) - 1).cast("int")))
+    return step.drop("_z", "_logit", "_e")
 
 
 def score_with_params(
@@ -131,9 +137,6 @@ def score_with_params(
     )
     joined = requests.join(F.broadcast(p), F.col("model_id") == F.col("_mid"), "left")
     v = col(vector_col)
-    prob, pred, conf = linear_scores(
-        v, F.col("scaler_mean"), F.col("scaler_scale"), F.col("weights"), F.col("intercepts"), F.col("class_labels")
-    )
     if check_registry:
         err = (
             F.when(F.col("_mid").isNull(), F.lit("unknown_version"))
@@ -142,11 +145,18 @@ def score_with_params(
         )
     else:
         err = vector_error(v, F.size("scaler_mean"))
-    return joined.withColumn("error", err).select(
+    checked = joined.withColumn("error", err)
+    # Only valid vectors reach the arithmetic; bad rows keep their error.
+    valid_vec = F.when(F.col("error").isNull(), v)
+    scored = linear_scores(
+        checked, valid_vec, F.col("scaler_mean"), F.col("scaler_scale"), F.col("weights"), F.col("intercepts"),
+        F.col("class_labels"),
+    )
+    return scored.select(
         *[c for c in requests.columns],
-        F.when(F.col("error").isNull(), pred).alias("prediction"),
-        F.when(F.col("error").isNull(), prob).alias("probability"),
-        F.when(F.col("error").isNull(), conf).alias("confidence"),
+        F.when(F.col("error").isNull(), F.col("_pred")).alias("prediction"),
+        F.when(F.col("error").isNull(), F.col("_prob")).alias("probability"),
+        F.when(F.col("error").isNull(), F.col("_conf")).alias("confidence"),
         "error",
     )
 
