@@ -100,6 +100,9 @@ class Contract:
             mn = _num(d.get("min_value"))
             mx = _num(d.get("max_value"))
             if d["check_name"] == "column":
+                if d.get("column_name") is None:
+                    # A column rule that names no column expects nothing.
+                    continue
                 out.columns.append(
                     ColumnRule(d["column_name"], d.get("expected_dtype"), bool(d.get("required")), mn, mx)
                 )

@@ -1,5 +1,5 @@
 -- Present columns whose Spark type differs from the samples_v1 expected type name.
-WITH rules AS (SELECT * FROM schema_rules WHERE contract = 'samples_v1' AND enabled AND check_name = 'column'),
+WITH rules AS (SELECT * FROM schema_rules WHERE contract = 'samples_v1' AND enabled AND check_name = 'column' AND column_name IS NOT NULL),
 cols AS (
   SELECT column_name,
          CASE data_type WHEN 'DOUBLE' THEN 'double' WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int'
