@@ -49,9 +49,9 @@ def validate_batches(spark: SparkSession, samples: DataFrame, contract: V.Contra
     return V.batch_validation(spark, samples, contract, P.profile_columns(samples), "batch_id")
 
 
-def build_report(spark: SparkSession, samples: DataFrame, contract: V.Contract, batch_id: int) -> DataFrame:
+def build_report(spark: SparkSession, samples: DataFrame, contract: V.Contract, batch_id: int, pair=None) -> DataFrame:
     """The nested one-row report of ``batch_id`` (see ``sources.reports``)."""
-    rows, prev = _pair(samples, batch_id)
+    rows, prev = pair if pair is not None else _pair(samples, batch_id)
     columns = P.profile_columns(samples)
     _, findings = validate_batches(spark, rows, contract)
     mine = findings.where(F.col("batch_id") == batch_id)
@@ -98,9 +98,11 @@ def validate_batch_job(
 ) -> DataFrame:
     """Validate one batch, write its report and store its profile as the next baseline."""
     c = V.Contract.from_rules(rules, contract)
-    rows, _ = _pair(samples, batch_id)
+    rows, prev = _pair(samples, batch_id)
+    # Two batches' rows feed the summary, the report and the profile.
+    rows = rows.persist()
     summary, _ = validate_batches(spark, rows, c)
-    report = build_report(spark, samples, c, batch_id)
+    report = build_report(spark, samples, c, batch_id, (rows, prev))
     R.write_report(report, f"{out_dir}/reports/contract={contract}/batch_id={batch_id}")
     profile = P.batch_profiles(rows.where(F.col("batch_id") == batch_id), "batch_id", P.profile_columns(samples))
     R.store_profiles(profile, f"{out_dir}/baselines")
