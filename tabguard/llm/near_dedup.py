@@ -5,10 +5,11 @@ similarity of 0.75 or more; a group is what links connect. Candidates come from
 a fast similarity sketch whose coordinates are cut into bands, and every link is
 confirmed on the full sets of shingles.
 
-Documents with the same set count once. In a band, all documents with the same
-values are first compared with one of them only, which joins groups of copies
-in a number of comparisons that grows with their size. Only documents of one
-band that are in different groups after that are compared with each other.
+Documents with the same set count once. Documents that agree in a band are all
+compared with the first of them, so the comparisons grow with the size of a
+group and not with its square. Two others of the band can then only be linked
+unseen if one of them is too far from the first, and such pairs are found by
+what both of them changed (see ``_across``).
 """
 
 from __future__ import annotations
@@ -30,9 +31,8 @@ WORDS = 5
 SIMILARITY = 75
 #: At a similarity of 0.75, one pair in 200,000 shares no band of four coordinates.
 BANDS, ROWS = 32, 4
-#: Coordinates that must agree before two documents that no star has linked are compared
-#: in full: at a similarity of 0.75, 96 of 128 do on average, and fewer than 74 in one of 100,000 pairs.
-LEAST_AGREEING = 74
+#: Linked sets differ in at most ``ONE / BOTH`` of the sum of their sizes.
+ONE, BOTH = 100 - SIMILARITY, 100 + SIMILARITY
 
 _SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, sketch array<long>"
 
@@ -68,23 +68,42 @@ def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_a", "set_b", "sketch"])
 
 
-def _similar(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Compare the sets of ``a`` and ``b``; ``apart`` and ``lead`` are for :func:`_across`."""
     for batch in batches:
-        last, left, keep = None, None, []
-        for a, one, other in zip(batch["a"], batch["text_a"], batch["text_b"]):
+        last, left, rows = None, None, []
+        for a, b, one, other in zip(batch["a"], batch["b"], batch["text_a"], batch["text_b"]):
             if a != last:
                 last, left = a, shingle_set(one, WORDS)
             right = shingle_set(other, WORDS)
-            shared = len(left) + len(right) - len(np.union1d(left, right))
-            keep.append(100 * shared >= SIMILARITY * (len(left) + len(right) - shared))
-        yield batch.loc[keep, ["a", "b"]]
+            added, removed = np.setdiff1d(right, left, assume_unique=True), np.setdiff1d(left, right, assume_unique=True)
+            apart = np.concatenate([added, removed]).view(np.int64)
+            linked = BOTH * len(apart) <= ONE * (len(left) + len(right))
+            shared = (BOTH * len(apart) + ONE * (len(left) - len(right))) // (2 * BOTH) + 1
+            rows.append((a, b, linked, apart[: max(0, len(apart) - shared + 1)], None if linked else apart))
+        yield pd.DataFrame(rows, columns=["a", "b", "linked", "lead", "apart"])
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) whose full sets are similar enough."""
+def _compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Every pair (``a``, ``b``) with ``linked``, ``lead`` and ``apart``, from the full sets."""
     with_a = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
     both = with_a.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-    return both.select("a", "b", "text_a", "text_b").mapInPandas(_similar, "a long, b long")
+    return both.select("a", "b", "text_a", "text_b").mapInPandas(_compared, "a long, b long, linked boolean, lead array<long>, apart array<long>")
+
+
+def _across(star: DataFrame) -> DataFrame:
+    """Pairs of documents that may be linked though one of them is not linked to the document both were compared with.
+
+    Let X and Y be what sets x and y differ in from a common set c. Then x and y
+    differ in what X and Y differ in. If x is too far from c to be linked and
+    near enough to y, it follows from the sizes that X holds about half of Y or
+    more. So X holds one of any larger part of Y, and ``lead`` is such a part:
+    first what y has and c has not, which few others share.
+    """
+    far = star.where("NOT linked").select("a", F.col("b").alias("x"), F.explode("apart").alias("shingle"))
+    near = star.select("a", F.col("b").alias("y"), F.explode("lead").alias("shingle"))
+    pairs = far.join(near, ["a", "shingle"]).where("x <> y")
+    return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -112,17 +131,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     texts = saved(rows.withColumnRenamed("doc_id", "id").join(wanted, "id").dropDuplicates(["id"]), "candidate_texts")
 
     star = members.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
-    links = saved(_confirmed(star, texts), "star_links")
-    groups = connected_components(links)
-
-    grouped = members.join(groups, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
-    split = grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_members = saved(grouped.join(split.select("band"), "band").join(sets.select("id", "sketch"), "id"), "open_members")
-    one, other = (open_members.select("band", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "component", "sketch"))) for side in "ab")
-    agreeing = F.size(F.filter(F.zip_with("sketch_a", "sketch_b", lambda x, y: x == y), lambda same: same))
-    across = one.join(other, "band").where((F.col("id_a") < F.col("id_b")) & (F.col("component_a") != F.col("component_b")) & (agreeing >= LEAST_AGREEING))
-    across = across.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct().join(star, ["a", "b"], "left_anti")
-    groups = connected_components(links.unionByName(saved(_confirmed(across, texts), "cross_links")))
+    star = saved(_compare(star, texts), "star_pairs")
+    across = saved(_compare(_across(star), texts).select("a", "b", "linked"), "cross_pairs")
+    groups = connected_components(star.select("a", "b", "linked").unionByName(across).where("linked"))
 
     by_set = sets.join(groups, "id", "left").select("set_a", "set_b", F.coalesce("component", "id").alias("component_id"))
     found = named.join(by_set, ["set_a", "set_b"]).select("doc_id", "n_shingles", "component_id")

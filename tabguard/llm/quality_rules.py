@@ -84,7 +84,10 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
                  v -> v & (step - 1)))"""
         ).alias("spots"),
     )
-    rows = rows.select(*kept, _repeat_words().alias("n_repeat_words"))
+    # Always true, but unlike other conditions not the same each time it is asked. So a filter on
+    # the measures stays above them, and does not compute each array anew for every use of it.
+    once = F.monotonically_increasing_id() >= 0
+    rows = rows.select(*kept, F.when(once, _repeat_words()).alias("n_repeat_words"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     return rows.withColumn("base_failed", failed)
 

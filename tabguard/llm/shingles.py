@@ -41,6 +41,19 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def prefix_sums(text: bytes) -> np.ndarray:
+    """Sums from which :func:`run_hashes` gets the hash of any run of bytes."""
+    data = np.frombuffer(text, dtype=np.uint8).astype(np.uint64)
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum((data + np.uint64(1)) * _Powers.of(len(data))[0], out=sums[1:])
+    return sums
+
+
+def run_hashes(sums: np.ndarray, width: int) -> np.ndarray:
+    """A 64-bit hash of every run of ``width`` bytes, by its start."""
+    return mix((sums[width:] - sums[:-width]) * _Powers.of(len(sums) - width)[1])
+
+
 def word_hashes(text: bytes) -> np.ndarray:
     """One 64-bit hash per word, A-Z taken as a-z, in order."""
     data = np.frombuffer(text, dtype=np.uint8)
