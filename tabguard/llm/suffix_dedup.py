@@ -88,24 +88,37 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
 
 
 def _file(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    names = ["k1", "k2", "anchor", "at", "before", "after", "until"]
     for batch in batches:
+        columns: list[list] = [[] for _ in names]
         for k1, k2, text in zip(batch["k1"], batch["k2"], batch["text"]):
             hashes, at, before, after, within = anchors(text)
-            if len(at):
-                yield pd.DataFrame({"k1": k1, "k2": k2, "anchor": hashes, "at": at, "before": before, "after": after, "until": 0})
-            if within:
-                yield pd.DataFrame({"k1": k1, "k2": k2, "anchor": 0, "at": [a for a, _ in within], "before": 0, "after": 0, "until": [b for _, b in within]})
+            zero = np.zeros(len(within), dtype=np.int64)
+            spans = np.array(within, dtype=np.int64).reshape(-1, 2).T
+            n = len(at) + len(within)
+            parts = ([np.full(n, k1)], [np.full(n, k2)], [hashes, zero], [at, spans[0]], [before, zero], [after, zero], [np.zeros(len(at), dtype=np.int64), spans[1]])
+            for column, part in zip(columns, parts):
+                column += part
+        yield pd.DataFrame({name: np.concatenate(column) for name, column in zip(names, columns)})
+
+
+#: An anchor's place and its reach as one number.
+PLACE = "shiftleft(cast(at AS bigint), 16) | shiftleft(cast(before AS bigint), 8) | after"
 
 
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The suffix at each repeated anchor, with the bytes before it that its strings reach back to."""
-    names = ["at", "before", "after"]
+    names = ["k1", "k2", "at", "before", "after", "lead", "part"]
     for batch in batches:
+        rows: list[tuple] = []
         for k1, k2, text, found in zip(batch["k1"], batch["k2"], batch["text"], batch["found"]):
-            places = [tuple(f[n] for n in names) for f in found]
-            part = pd.DataFrame(places, columns=names).drop_duplicates()
-            strings = [text[p - b : p - a + LENGTH] for p, b, a in part.itertuples(index=False)]
-            yield part.assign(k1=k1, k2=k2, lead=[text[p : p + LEAD] for p in part["at"]], part=strings)
+            for place in np.unique(found).tolist():
+                p, b, a = place >> 16, place >> 8 & 255, place & 255
+                rows.append((k1, k2, p, b, a, text[p : p + LEAD], text[p - b : p - a + LENGTH]))
+            if len(rows) > BUCKET:
+                yield pd.DataFrame(rows, columns=names)
+                rows = []
+        yield pd.DataFrame(rows, columns=names)
 
 
 def multikey_order(keys: np.ndarray) -> np.ndarray:
@@ -206,7 +219,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     filed = saved(docs.mapInPandas(_file, "k1 long, k2 long, anchor long, at int, before short, after short, until int"), "anchors")
     places = filed.where("until = 0")
     twice = places.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    found = places.join(twice, "anchor").groupBy("k1", "k2").agg(F.collect_list(F.struct("at", "before", "after")).alias("found"))
+    found = places.join(twice, "anchor").groupBy("k1", "k2").agg(F.collect_list(F.expr(PLACE)).alias("found"))
     found = saved(found, "repeated_anchors")
     suffixes = docs.join(found, ["k1", "k2"]).mapInPandas(_cut, "k1 long, k2 long, at int, before short, after short, lead binary, part binary")
     buckets = -(-(found.agg(F.sum(F.size("found"))).first()[0] or 0) // BUCKET)
