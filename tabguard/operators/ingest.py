@@ -78,18 +78,18 @@ def merge_versions(
 ) -> tuple[DataFrame, list[int]]:
     """Add unseen distinct versions to a history table bucketed by key hash.
 
-    Returns the stored history and the buckets touched by this load.
+    Returns the stored history and the buckets of all incoming rows. Those of
+    rows seen before count too: a load may have stopped after it stored them
+    and before anything was derived from them.
     """
     cols = [key, *version_cols]
     versions = incoming.select(*cols).distinct().withColumn("bucket", F.pmod(F.xxhash64(col(key)), F.lit(buckets)))
+    touched = sorted(r["bucket"] for r in versions.select("bucket").distinct().collect())
     if table_exists(spark, path):
         stored = spark.read.parquet(path)
         cond = [versions[c].eqNullSafe(stored[c]) for c in cols] + [versions["bucket"] == stored["bucket"]]
         versions = versions.join(stored, cond, "left_anti")
-    versions = versions.persist()
-    touched = sorted(r["bucket"] for r in versions.select("bucket").distinct().collect())
     versions.write.mode("append").partitionBy("bucket").parquet(path)
-    versions.unpersist()
     return spark.read.parquet(path), touched
 
 

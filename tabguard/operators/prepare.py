@@ -90,11 +90,10 @@ def class_quotas(class_counts: dict, test_size: float) -> list[ClassQuota]:
         raise ValueError("every class needs at least two rows to be split")
     if n_test < k or n - n_test < k:
         raise ValueError(f"test size {n_test} and train size {n - n_test} must each reach the class count {k}")
-    shares = {lab: c * float(n_test) / float(n) for lab, c in class_counts.items()}
-    base = {lab: int(math.floor(s)) for lab, s in shares.items()}
-    leftover = n_test - sum(base.values())
-    order = sorted(class_counts, key=lambda lab: (-(shares[lab] - base[lab]), lab))
-    quotas = dict(base)
+    # Whole numbers only, so that equal remainders are equal.
+    quotas = {lab: c * n_test // n for lab, c in class_counts.items()}
+    leftover = n_test - sum(quotas.values())
+    order = sorted(class_counts, key=lambda lab: (-(class_counts[lab] * n_test % n), lab))
     for lab in order[:leftover]:
         quotas[lab] += 1
     return [ClassQuota(lab, class_counts[lab], quotas[lab]) for lab in sorted(class_counts)]

@@ -126,7 +126,15 @@ def gate_batch(
     c = _contract(spark, root, contract)
     current = s.where(F.col("batch_id") == b)
     findings = V.schema_findings(spark, current, c).unionByName(V.data_findings(current, c).drop("bound"))
-    return V.gate(findings.withColumn("batch_id", F.lit(b).cast("long")), fail_on, ["batch_id"])
+    gated = V.gate(findings.withColumn("batch_id", F.lit(b).cast("long")), fail_on, ["batch_id"])
+    # A batch without findings has no row there, and passes.
+    batch = spark.createDataFrame([(b,)], "batch_id long").join(gated, "batch_id", "left")
+    return batch.select(
+        "batch_id",
+        F.coalesce("passed", F.lit(True)).alias("passed"),
+        F.coalesce("n_blocking", F.lit(0)).cast("long").alias("n_blocking"),
+        F.coalesce("blocking_columns", F.array().cast("array<string>")).alias("blocking_columns"),
+    )
 
 
 def revalidate_all_batches(spark: SparkSession, root: str, contract: str = "samples_v2", out_dir: str | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tabguard.functions.columns import col, utc_date
 from tabguard.operators import evaluate as EV
@@ -40,20 +41,19 @@ def load_samples(
     spark: SparkSession,
     samples: DataFrame,
     path: str,
-    quarantine_path: str,
     valid_labels: Sequence = VALID_LABELS,
 ) -> dict:
     """Clean sample batches: NaN as NULL, copies collapsed, bad labels quarantined.
 
-    Reloaded batches replace only their own partitions. Returns counts of rows
+    Quarantined rows carry a ``reason`` and lie in the partition of their batch
+    with the clean ones, so a reloaded batch replaces both. Returns counts of rows
     read, written, collapsed and quarantined.
     """
     cols = samples.columns
     distinct = IN.latest_per_key(samples, "row_id", [F.col("loaded_at"), F.col("batch_id")]).select(*cols)
     clean = IN.nan_to_null(distinct).withColumn("reason", IN.quarantine_reason(F.col("target"), valid_labels))
     clean = clean.persist()
-    IN.overwrite_partitions(clean.where(F.col("reason").isNull()).drop("reason"), path, "batch_id")
-    IN.overwrite_partitions(clean.where(F.col("reason").isNotNull()), quarantine_path, "batch_id")
+    IN.overwrite_partitions(clean, path, "batch_id")
     counts = clean.agg(
         F.count(F.lit(1)).alias("distinct"), F.count_if(F.col("reason").isNotNull()).alias("quarantined")
     ).collect()[0]
@@ -99,10 +99,16 @@ def ingest_request_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_samples(spark: SparkSession, root: str) -> DataFrame:
-    base = run_dir(spark, "samples")
+    path = run_dir(spark, "samples")
     s = read_table(spark, root, "samples")
-    load_samples(spark, s, f"{base}/clean", f"{base}/quarantine")
-    return spark.read.parquet(f"{base}/clean").select(*s.columns)
+    load_samples(spark, s, path)
+    return clean_samples(spark, path, s.schema)
+
+
+def clean_samples(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The loaded rows that are not quarantined, with the columns and types of ``schema``."""
+    stored = spark.read.parquet(path).where(F.col("reason").isNull())
+    return stored.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def merge_outcomes_latest(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabguard.functions.columns import col
+from tabguard.functions.columns import cleaned, col, is_float
 
 # Tokens read as a missing value, as pandas' CSV reader treats them by default.
 NA_TOKENS = (
@@ -22,6 +22,10 @@ NA_TOKENS = (
 )
 
 
+# A quote within a quoted value is doubled, as other tools write and expect it.
+TEXT = {"header": True, "escape": '"'}
+
+
 def write_csv(df: DataFrame, path: str) -> dict:
     """Write a header CSV folder, replacing earlier output; report rows, files and bytes.
 
@@ -32,19 +36,21 @@ def write_csv(df: DataFrame, path: str) -> dict:
         *[
             F.date_format(col(f.name), "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").alias(f.name)
             if isinstance(f.dataType, T.TimestampType)
+            else cleaned(df, f.name).alias(f.name)
+            if is_float(f.dataType)
             else col(f.name)
             for f in df.schema.fields
         ]
     )
-    out.write.mode("overwrite").option("header", True).option("emptyValue", "").csv(path)
+    out.write.mode("overwrite").options(**TEXT).option("emptyValue", "").csv(path)
     spark = df.sparkSession
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(path).select("length")
     stats = files.agg(F.count(F.lit(1)).alias("n_files"), F.coalesce(F.sum("length"), F.lit(0)).alias("size_bytes")).collect()[0]
-    n_rows = spark.read.option("header", True).csv(path).count()
+    n_rows = spark.read.options(**TEXT, multiLine=True).csv(path).count()
     return {"n_rows": int(n_rows), "n_files": int(stats["n_files"]), "size_bytes": int(stats["size_bytes"])}
 
 
-def _is_long(c) -> F.Column:
+def _is_whole(c) -> F.Column:
     return c.isNull() | c.rlike(r"^[+-]?[0-9]+$")
 
 
@@ -53,22 +59,24 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Raises on a missing path, an empty file or a file without columns.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = spark.read.options(**TEXT, multiLine=True).csv(path)
     names = raw.columns
     if not names:
         raise ValueError(f"{path} is empty or holds no columns")
     nulled = raw.select(*[F.when(col(c).isin(*NA_TOKENS), None).otherwise(col(c)).alias(c) for c in names])
     # One pass decides each column's type: all whole numbers -> long, all
-    # numbers -> double, otherwise text.
+    # numbers -> double, otherwise text. Whole numbers too large for a long
+    # stay text, as a double would round them.
     probe = nulled.agg(
-        *[F.bool_and(_is_long(col(c))).alias(f"l_{i}") for i, c in enumerate(names)],
+        *[F.bool_and(_is_whole(col(c))).alias(f"w_{i}") for i, c in enumerate(names)],
+        *[F.bool_and(col(c).isNull() | F.expr(f"try_cast(`{c}` AS BIGINT)").isNotNull()).alias(f"l_{i}") for i, c in enumerate(names)],
         *[F.bool_and(col(c).isNull() | F.expr(f"try_cast(`{c}` AS DOUBLE)").isNotNull()).alias(f"d_{i}") for i, c in enumerate(names)],
     ).collect()[0]
     typed = []
     for i, c in enumerate(names):
-        if probe[f"l_{i}"]:
+        if probe[f"w_{i}"] and probe[f"l_{i}"]:
             typed.append(F.expr(f"try_cast(`{c}` AS BIGINT)").alias(c))
-        elif probe[f"d_{i}"]:
+        elif probe[f"d_{i}"] and not probe[f"w_{i}"]:
             typed.append(F.expr(f"try_cast(`{c}` AS DOUBLE)").alias(c))
         else:
             typed.append(col(c))

@@ -12,8 +12,7 @@ processing-time interval such as ``"1 minute"``.
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +27,6 @@ from tabguard.operators import serving as SV
 from tabguard.operators import validate as V
 from tabguard.sources import reports as R
 
-LATE_LOG = "13 hours"
-
 
 def read_stream(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
     """A Parquet file stream with a declared schema (streams never infer).
@@ -59,27 +56,6 @@ def run(query: StreamingQuery, trigger: str) -> None:
             raise query.exception()
 
 
-def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[str], partition_col: str, staging: str) -> None:
-    """Replace rows of ``path`` that share ``keys`` with ``updates``.
-
-    Only the partitions touched by the updates are rewritten, via a staging
-    copy because a table cannot be overwritten while it is read.
-    """
-    updates = updates.persist()
-    parts = [r[0] for r in updates.select(partition_col).distinct().collect()]
-    if not parts:
-        updates.unpersist()
-        return
-    merged = updates
-    if IN.table_exists(spark, path):
-        old = spark.read.parquet(path).where(F.col(partition_col).isin(parts))
-        merged = old.join(updates.select(*keys), list(keys), "left_anti").unionByName(updates)
-    stage = f"{staging}/{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").partitionBy(partition_col).parquet(stage)
-    IN.overwrite_partitions(spark.read.parquet(stage), path, partition_col)
-    updates.unpersist()
-
-
 # --- scoring ------------------------------------------------------------------
 
 
@@ -101,12 +77,22 @@ def stream_score_requests(
 # --- service log ----------------------------------------------------------------
 
 
-def _log_calls(stream: DataFrame) -> DataFrame:
-    return (
-        stream.withWatermark("started_at", LATE_LOG)
-        .dropDuplicatesWithinWatermark(["log_id"])
-        .where(F.col("endpoint") == "/predict")
-    )
+def _touched(stored: Callable[[], DataFrame], new: DataFrame) -> DataFrame | None:
+    """The stored rows of all days that ``new`` has rows of; none without rows."""
+    days = [r[0] for r in new.select("day").distinct().collect()]
+    return stored().where(F.col("day").isin(days)) if days else None
+
+
+def _keep_calls(spark: SparkSession, batch: DataFrame, out: str) -> DataFrame | None:
+    """Store the prediction calls of a micro-batch once per line; all calls of the days they fall on.
+
+    However late a line comes, its day is counted again from the stored calls,
+    and a line that comes twice finds itself stored.
+    """
+    calls = batch.where(F.col("endpoint") == "/predict").dropDuplicates(["log_id"])
+    calls = calls.select("log_id", "started_at", "status_code", "latency_s", utc_date(F.col("started_at")).alias("day"))
+    IN.append_new(spark, calls, f"{out}/calls", "log_id", "day")
+    return _touched(lambda: spark.read.parquet(f"{out}/calls"), calls)
 
 
 def stream_request_counts(spark: SparkSession, log_path: str, schema, out: str, window: str = "1 hour",
@@ -114,54 +100,53 @@ def stream_request_counts(spark: SparkSession, log_path: str, schema, out: str,
                           alert_min_calls: int = 20) -> StreamingQuery:
     """Per-window call and failure counts, updated as windows change.
 
-    With ``alert_rate``, rows also carry ``error_rate`` and ``alert`` and are
-    mirrored to an alert table.
+    Windows must divide a day. With ``alert_rate``, rows also carry
+    ``error_rate`` and ``alert``, and the windows with enough calls for an alert
+    are mirrored to an alert table with their present state.
     """
-    calls = _log_calls(read_stream(spark, log_path, schema))
-    counts = calls.groupBy(F.window("started_at", window).start.alias("window_start")).agg(
-        F.count(F.lit(1)).alias("n_requests"), F.count_if(F.col("status_code") != 200).alias("n_failed")
-    )
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        rows = batch.withColumn("day", utc_date(F.col("window_start")))
+        calls = _keep_calls(spark, batch, out)
+        if calls is None:
+            return
+        rows = calls.groupBy("day", F.window("started_at", window).start.alias("window_start")).agg(
+            F.count(F.lit(1)).alias("n_requests"), F.count_if(F.col("status_code") != 200).alias("n_failed")
+        )
         if alert_rate is not None:
             rows = rows.withColumn("error_rate", F.col("n_failed") / F.col("n_requests")).withColumn(
                 "alert", (F.col("error_rate") > alert_rate) & (F.col("n_requests") >= alert_min_calls)
             )
-        upsert(spark, rows, f"{out}/table", ["window_start"], "day", f"{out}/_staging")
-        if alert_rate is not None:
-            upsert(spark, rows.where("alert"), f"{out}/alerts", ["window_start"], "day", f"{out}/_staging")
+            IN.overwrite_partitions(rows.where(F.col("n_requests") >= alert_min_calls), f"{out}/alerts", "day")
+        IN.overwrite_partitions(rows, f"{out}/table", "day")
 
-    return _start(counts, sink, f"{out}/checkpoint", trigger, "update")
+    return _start(read_stream(spark, log_path, schema), sink, f"{out}/checkpoint", trigger)
 
 
 def stream_latency_histogram(spark: SparkSession, log_path: str, schema, out: str,
                              trigger: str = "available_now") -> StreamingQuery:
-    """Cumulative latency buckets of successful calls, kept current."""
-    ok = _log_calls(read_stream(spark, log_path, schema)).where(F.col("status_code") == 200)
-    lat = F.col("latency_s")
-    agg = ok.groupBy().agg(
-        *[F.count_if(lat <= F.lit(b)).alias(f"b{i}") for i, b in enumerate(SV.DEFAULT_BUCKETS)],
-        F.count(F.lit(1)).alias("latency_count"),
-        F.coalesce(F.sum(lat), F.lit(0.0)).alias("latency_sum"),
-    )
+    """Cumulative latency buckets of successful calls, kept current for each day."""
+    lat = F.when(F.col("status_code") == 200, F.col("latency_s"))
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        # The aggregate is one row: the histogram table is simply replaced.
-        hist = batch.select(
-            F.explode(F.array(*[F.struct(F.lit(float(b)).alias("le"), F.col(f"b{i}").alias("cumulative_count"))
-                                for i, b in enumerate(SV.DEFAULT_BUCKETS)])).alias("r"),
-            "latency_count", "latency_sum",
-        ).select("r.le", "r.cumulative_count", "latency_count", "latency_sum")
-        hist.coalesce(1).write.mode("overwrite").parquet(f"{out}/table/epoch={epoch}")
+        calls = _keep_calls(spark, batch, out)
+        if calls is None:
+            return
+        days = calls.groupBy("day").agg(
+            *[F.count_if(lat <= F.lit(b)).alias(f"b{i}") for i, b in enumerate(SV.DEFAULT_BUCKETS)],
+            F.count_if(F.col("status_code") == 200).alias("latency_count"),
+            F.coalesce(F.sum(lat), F.lit(0.0)).alias("latency_sum"),
+        )
+        IN.overwrite_partitions(days, f"{out}/table", "day")
 
-    return _start(agg, sink, f"{out}/checkpoint", trigger, "update")
+    return _start(read_stream(spark, log_path, schema), sink, f"{out}/checkpoint", trigger)
 
 
 def latest_histogram(spark: SparkSession, out: str) -> DataFrame:
-    t = spark.read.parquet(f"{out}/table")
-    last = t.agg(F.max("epoch").alias("_e"))
-    return t.join(last, F.col("epoch") == F.col("_e")).select("le", "cumulative_count", "latency_count", "latency_sum")
+    """The histogram of all days together."""
+    sums = [F.sum(c).alias(c) for c in (*(f"b{i}" for i in range(len(SV.DEFAULT_BUCKETS))), "latency_count", "latency_sum")]
+    buckets = [F.struct(F.lit(float(b)).alias("le"), F.col(f"b{i}").alias("cumulative_count")) for i, b in enumerate(SV.DEFAULT_BUCKETS)]
+    total = spark.read.parquet(f"{out}/table").agg(*sums)
+    return total.select(F.explode(F.array(*buckets)).alias("r"), "latency_count", "latency_sum").select("r.*", "latency_count", "latency_sum")
 
 
 # --- drift of served features ---------------------------------------------------
@@ -170,21 +155,18 @@ def latest_histogram(spark: SparkSession, out: str) -> DataFrame:
 def stream_serving_drift(spark: SparkSession, requests_path: str, schema, baseline: DataFrame, width: int, out: str,
                          trigger: str = "available_now") -> StreamingQuery:
     """Daily sums of valid request vectors, kept per day; drift is read from them."""
-    stream = read_stream(spark, requests_path, schema)
     vec = F.col("features")
-    valid = (
-        stream.withWatermark("received_at", "1 day")
-        .dropDuplicatesWithinWatermark(["request_id"])
-        .where((F.size(vec) == width) & ~F.exists(vec, lambda x: x.isNull() | F.isnan(x)))
-    )
-    sums = valid.groupBy(utc_date(F.col("received_at")).alias("day")).agg(
-        F.count(F.lit(1)).alias("n_requests"), *[F.sum(vec[i]).alias(f"s{i}") for i in range(width)]
-    )
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        upsert(spark, batch, f"{out}/table", ["day"], "day", f"{out}/_staging")
+        valid = batch.where((F.size(vec) == width) & ~F.exists(vec, lambda x: x.isNull() | F.isnan(x))).dropDuplicates(["request_id"])
+        valid = valid.select("request_id", "features", utc_date(F.col("received_at")).alias("day"))
+        IN.append_new(spark, valid, f"{out}/vectors", "request_id", "day")
+        vectors = _touched(lambda: spark.read.parquet(f"{out}/vectors"), valid)
+        if vectors is not None:
+            sums = vectors.groupBy("day").agg(F.count(F.lit(1)).alias("n_requests"), *[F.sum(vec[i]).alias(f"s{i}") for i in range(width)])
+            IN.overwrite_partitions(sums, f"{out}/table", "day")
 
-    return _start(sums, sink, f"{out}/checkpoint", trigger, "update")
+    return _start(read_stream(spark, requests_path, schema), sink, f"{out}/checkpoint", trigger)
 
 
 def serving_drift_result(spark: SparkSession, out: str, baseline: DataFrame, features: Sequence[str], threshold: float = 0.1) -> DataFrame:
