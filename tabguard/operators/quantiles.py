@@ -34,11 +34,16 @@ def describe_long(
     probs: Sequence[float] = QUARTILES,
     exact: bool = True,
     accuracy: int = ACCURACY,
+    few_groups: bool = True,
 ) -> DataFrame:
     """count, mean, std (n-1), min, quantiles and max per group and column.
 
     Returns group columns, ``column_name``, ``count``, ``mean``, ``std``,
     ``min``, one column per probability (``p25``...) and ``max``.
+
+    ``few_groups`` says that groups are as many as columns or load batches, not
+    as keys of the data. Their brackets are then broadcast, so that values stay
+    where they are and no task gets a whole column.
     """
     keys = [*group_cols, "column_name"]
     names = _pnames(probs)
@@ -88,7 +93,7 @@ def describe_long(
 
     tagged = (
         long_df.where(v.isNotNull())
-        .join(brackets, keys)
+        .join(F.broadcast(brackets) if few_groups else brackets, keys)
         .select(*keys, v, F.explode("_br").alias("b"))
         .where(v <= F.col("b.hi_b"))
         .select(

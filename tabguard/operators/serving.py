@@ -88,7 +88,7 @@ def client_request_stats(requests: DataFrame, log: DataFrame) -> DataFrame:
     )
     # Exact interpolated p95 without gathering a client's calls in one task,
     # which matters for the client that sends a large share of all traffic.
-    p95 = describe_long(ok_long, ["client_id"], probs=(0.95,), exact=True).select("client_id", F.col("p95").alias("p95_latency"))
+    p95 = describe_long(ok_long, ["client_id"], probs=(0.95,), exact=True, few_groups=False).select("client_id", F.col("p95").alias("p95_latency"))
     out = per_client.join(call_stats, "client_id", "left").join(p95, "client_id", "left")
     n_calls = F.coalesce(F.col("n_calls"), F.lit(0)).cast("long")
     n_failed = F.coalesce(F.col("n_failed"), F.lit(0)).cast("long")
