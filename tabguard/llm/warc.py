@@ -14,6 +14,7 @@ import io
 import struct
 from collections.abc import Iterator
 from datetime import datetime, timezone
+from itertools import chain
 from urllib.parse import quote
 
 import pandas as pd
@@ -31,6 +32,8 @@ DICTIONARY_BYTES = 64 << 10
 #: Bytes of records, and of each record, that a dictionary is made from.
 SAMPLE_BYTES, SAMPLE_RECORD_BYTES = 2 << 20, 32 << 10
 LEVEL = 3
+#: Compressed bytes handed to the writer at once, about.
+BATCH_BYTES = 4 << 20
 
 FOUND = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
 
@@ -85,11 +88,14 @@ def _frames(date: str):
         shared = _dictionary(first)
         content = shared.as_bytes()
         compressor = zstandard.ZstdCompressor(level=LEVEL, dict_data=shared, write_checksum=True)
-        yield pd.DataFrame({"frame": [struct.pack("<II", DICTIONARY_FRAME, len(content)) + content]})
-        for record in first:
-            yield pd.DataFrame({"frame": [compressor.compress(record)]})
-        for record in records:
-            yield pd.DataFrame({"frame": [compressor.compress(record)]})
+        frames, size = [struct.pack("<II", DICTIONARY_FRAME, len(content)) + content], 0
+        for record in chain(first, records):
+            frames.append(compressor.compress(record))
+            size += len(frames[-1])
+            if size >= BATCH_BYTES:
+                yield pd.DataFrame({"frame": frames})
+                frames, size = [], 0
+        yield pd.DataFrame({"frame": frames})
 
     return write
 
