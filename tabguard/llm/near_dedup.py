@@ -98,7 +98,9 @@ def _across(star: DataFrame) -> DataFrame:
     differ in what X and Y differ in. If x is too far from c to be linked and
     near enough to y, it follows from the sizes that X holds about half of Y or
     more. So X holds one of any larger part of Y, and ``lead`` is such a part:
-    first what y has and c has not, which few others share.
+    first what y has and c has not, which few others share. Where c itself was
+    changed much, all others do share what it lost, and in a large group of
+    such copies the pairs can grow with its square.
     """
     far = star.where("NOT linked").select("a", F.col("b").alias("x"), F.explode("apart").alias("shingle"))
     near = star.select("a", F.col("b").alias("y"), F.explode("lead").alias("shingle"))

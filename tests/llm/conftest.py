@@ -14,6 +14,3 @@ def as_table(spark, tmp_path):
         return str(tmp_path)
 
     return write
-
-
-DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
