@@ -6,9 +6,9 @@ a fast similarity sketch whose coordinates are cut into bands, and every link is
 confirmed on the full sets of shingles.
 
 Documents with the same set count once. Documents that agree in a band are all
-compared with the first of them, so the comparisons grow with the size of a
-group and not with its square. Two others of the band can then only be linked
-unseen if one of them is too far from the first, and such pairs are found by
+compared with the most central of them, so the comparisons grow with the size of
+a group and not with its square. Two others of the band can then only be linked
+unseen if one of them is too far from the centre, and such pairs are found by
 what both of them changed (see ``_across``).
 """
 
@@ -35,6 +35,7 @@ BANDS, ROWS = 32, 4
 ONE, BOTH = 100 - SIMILARITY, 100 + SIMILARITY
 
 _SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, sketch array<long>"
+_COMPARED = "a long, b long, linked boolean, size long, apart long, near array<long>, far array<long>"
 
 
 def sketch(values: np.ndarray, size: int = BANDS * ROWS) -> np.ndarray:
@@ -69,7 +70,7 @@ def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Compare the sets of ``a`` and ``b``; ``apart`` and ``lead`` are for :func:`_across`."""
+    """Compare the sets of ``a`` and ``b``; all columns after ``linked`` are for :func:`_across`."""
     for batch in batches:
         last, left, rows = None, None, []
         for a, b, one, other in zip(batch["a"], batch["b"], batch["text_a"], batch["text_b"]):
@@ -80,34 +81,53 @@ def _compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             apart = np.concatenate([added, removed]).view(np.int64)
             linked = BOTH * len(apart) <= ONE * (len(left) + len(right))
             shared = (BOTH * len(apart) + ONE * (len(left) - len(right))) // (2 * BOTH) + 1
-            rows.append((a, b, linked, apart[: max(0, len(apart) - shared + 1)], None if linked else apart))
-        yield pd.DataFrame(rows, columns=["a", "b", "linked", "lead", "apart"])
+            # What b has alone against a linked set is at most this much of b.
+            alone = ONE * len(right) // SIMILARITY
+            near = apart[: max(0, min(len(apart) - shared, alone) + 1)]
+            rows.append((a, b, linked, len(right), len(apart), near, None if linked else apart[: alone + 1]))
+        yield pd.DataFrame(rows, columns=["a", "b", "linked", "size", "apart", "near", "far"])
 
 
 def _compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Every pair (``a``, ``b``) with ``linked``, ``lead`` and ``apart``, from the full sets."""
+    """Every pair (``a``, ``b``) with the columns of :func:`_compared`, from the full sets."""
     with_a = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
     both = with_a.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-    return both.select("a", "b", "text_a", "text_b").mapInPandas(_compared, "a long, b long, linked boolean, lead array<long>, apart array<long>")
+    return both.select("a", "b", "text_a", "text_b").mapInPandas(_compared, _COMPARED)
 
 
 def _across(star: DataFrame) -> DataFrame:
     """Pairs of documents that may be linked though one of them is not linked to the document both were compared with.
 
     Let X and Y be what sets x and y differ in from a common set c. Then x and y
-    differ in what X and Y differ in. If x is too far from c to be linked and
-    near enough to y, it follows from the sizes that X holds about half of Y or
-    more. So X holds one of any larger part of Y, and ``lead`` is such a part:
-    first what y has and c has not, which few others share. Where c itself was
-    changed much, all others do share what it lost, and in a large group of
-    such copies the pairs can grow with its square.
+    differ in what X and Y differ in, so the sizes tell how much X and Y must
+    share for a link. Both are in one order: first what c has not, which few
+    others share, then what c alone has lost. From the first shingle that X and
+    Y share, each must go on for at least as long as what they must share.
+    ``near`` and ``far`` are the parts of Y and X where that can be so. Documents
+    that links to centres have already brought into one ``group`` form no pair.
     """
-    far = star.where("NOT linked").select("a", F.col("b").alias("x"), F.explode("apart").alias("shingle"))
-    near = star.select("a", F.col("b").alias("y"), F.explode("lead").alias("shingle"))
-    pairs = far.join(near, ["a", "shingle"]).where("x <> y")
+    of_x = [F.col(c).alias(f"{c}_x") for c in ("size", "apart", "group")]
+    of_y = [F.col(c).alias(f"{c}_y") for c in ("size", "apart", "group")]
+    far = star.where("NOT linked").select("a", F.col("b").alias("x"), *of_x, F.posexplode("far").alias("at_x", "shingle"))
+    near = star.select("a", F.col("b").alias("y"), *of_y, F.posexplode("near").alias("at_y", "shingle"))
+    left = F.least(F.col("apart_x") - F.col("at_x"), F.col("apart_y") - F.col("at_y"))
+    enough = 2 * BOTH * left >= BOTH * (F.col("apart_x") + F.col("apart_y")) - ONE * (F.col("size_x") + F.col("size_y"))
+    same = (far["a"] == near["a"]) & (far["shingle"] == near["shingle"])
+    pairs = far.join(near, same & (F.col("group_x") != F.col("group_y")) & enough)
     return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
+def _with_centre(members: DataFrame) -> DataFrame:
+    """``id`` and ``centre`` for every member of a band, which has ``n`` of them.
+
+    The centre shares its bands with the most others, so it is a copy with few
+    changes of its own, and most others are near to it.
+    """
+    company = members.groupBy("id").agg(F.sum("n").alias("company"))
+    centres = members.join(company, "id").groupBy("band").agg(F.max(F.struct("company", "id"))["id"].alias("centre"))
+    return members.join(centres, "band").select("id", "centre")
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs``.
 
@@ -125,17 +145,20 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda k: F.xxhash64(k, F.slice("sketch", k * ROWS + 1, ROWS)))
     members = sets.select("id", F.explode(bands).alias("band"))
-    shared = members.groupBy("band").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    members = saved(members.join(shared, "band").select("band", "id", "first"), "band_members")
+    shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    members = saved(members.join(shared, "band").select("band", "id", "n"), "band_members")
+    members = saved(_with_centre(members), "band_centres")
 
     # The texts of candidates, by the id that stands for their set.
     wanted = members.select("id").distinct()
     texts = saved(rows.withColumnRenamed("doc_id", "id").join(wanted, "id").dropDuplicates(["id"]), "candidate_texts")
 
-    star = members.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
+    star = members.where("id <> centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
     star = saved(_compare(star, texts), "star_pairs")
-    across = saved(_compare(_across(star), texts).select("a", "b", "linked"), "cross_pairs")
-    groups = connected_components(star.select("a", "b", "linked").unionByName(across).where("linked"))
+    groups = connected_components(star.where("linked"))
+    grouped = star.join(groups.withColumnRenamed("id", "b"), "b", "left").withColumn("group", F.coalesce("component", "b"))
+    across = saved(_compare(_across(grouped), texts).select("a", "b", "linked"), "cross_pairs").where("linked")
+    groups = connected_components(groups.toDF("a", "b").unionByName(across.select("a", "b")))
 
     by_set = sets.join(groups, "id", "left").select("set_a", "set_b", F.coalesce("component", "id").alias("component_id"))
     found = named.join(by_set, ["set_a", "set_b"]).select("doc_id", "n_shingles", "component_id")
