@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabguard.llm.components import connected_components
@@ -35,7 +35,7 @@ BANDS, ROWS = 32, 4
 ONE, BOTH = 100 - SIMILARITY, 100 + SIMILARITY
 
 _SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, sketch array<long>"
-_COMPARED = "a long, b long, linked boolean, size long, apart long, near array<long>, far array<long>"
+_COMPARED = "a long, b long, linked boolean, size long, near long, far long, apart array<long>"
 
 
 def sketch(values: np.ndarray, size: int = BANDS * ROWS) -> np.ndarray:
@@ -83,9 +83,9 @@ def _compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             shared = (BOTH * len(apart) + ONE * (len(left) - len(right))) // (2 * BOTH) + 1
             # What b has alone against a linked set is at most this much of b.
             alone = ONE * len(right) // SIMILARITY
-            near = apart[: max(0, min(len(apart) - shared, alone) + 1)]
-            rows.append((a, b, linked, len(right), len(apart), near, None if linked else apart[: alone + 1]))
-        yield pd.DataFrame(rows, columns=["a", "b", "linked", "size", "apart", "near", "far"])
+            near = max(0, min(len(apart) - shared, alone) + 1)
+            rows.append((a, b, linked, len(right), near, 0 if linked else alone + 1, apart))
+        yield pd.DataFrame(rows, columns=["a", "b", "linked", "size", "near", "far", "apart"])
 
 
 def _compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -100,16 +100,21 @@ def _across(star: DataFrame) -> DataFrame:
 
     Let X and Y be what sets x and y differ in from a common set c. Then x and y
     differ in what X and Y differ in, so the sizes tell how much X and Y must
-    share for a link. Both are in one order: first what c has not, which few
-    others share, then what c alone has lost. From the first shingle that X and
-    Y share, each must go on for at least as long as what they must share.
-    ``near`` and ``far`` are the parts of Y and X where that can be so. Documents
+    share for a link. Both are in one order, shingles that few others differ in
+    first. From the first shingle that X and Y share, each must go on for at
+    least as long as what they must share.
+    ``near`` and ``far`` are how much of Y and X can hold such a shingle. Documents
     that links to centres have already brought into one ``group`` form no pair.
     """
-    of_x = [F.col(c).alias(f"{c}_x") for c in ("size", "apart", "group")]
-    of_y = [F.col(c).alias(f"{c}_y") for c in ("size", "apart", "group")]
-    far = star.where("NOT linked").select("a", F.col("b").alias("x"), *of_x, F.posexplode("far").alias("at_x", "shingle"))
-    near = star.select("a", F.col("b").alias("y"), *of_y, F.posexplode("near").alias("at_y", "shingle"))
+    useful = star.where("NOT linked").select("a").distinct()
+    parts = star.join(useful, "a").select("a", "b", "group", "size", "near", "far", F.size("apart").alias("apart"), F.explode("apart").alias("shingle"))
+    often = parts.groupBy("a", "shingle").agg(F.count("*").alias("often"))
+    place = F.row_number().over(Window.partitionBy("a", "b").orderBy("often", "shingle")) - 1
+    parts = parts.join(often, ["a", "shingle"]).withColumn("at", place).where("often > 1 AND at < greatest(near, far)")
+    parts = saved(parts, "differences")
+    of = ["group", "size", "apart", "at"]
+    far = parts.where("at < far").select("a", "shingle", F.col("b").alias("x"), *[F.col(c).alias(f"{c}_x") for c in of])
+    near = parts.where("at < near").select("a", "shingle", F.col("b").alias("y"), *[F.col(c).alias(f"{c}_y") for c in of])
     left = F.least(F.col("apart_x") - F.col("at_x"), F.col("apart_y") - F.col("at_y"))
     enough = 2 * BOTH * left >= BOTH * (F.col("apart_x") + F.col("apart_y")) - ONE * (F.col("size_x") + F.col("size_y"))
     same = (far["a"] == near["a"]) & (far["shingle"] == near["shingle"])
