@@ -89,6 +89,12 @@ def split_drift(
     )
 
 
+def profile_drift(baseline: DataFrame, current: DataFrame, threshold: float = 0.1, denominator: str = "signed") -> DataFrame:
+    """Drift between two stored profiles, over the columns that both describe."""
+    means = [p.select("column_name", F.col("mean").alias(f"{name}_mean")) for p, name in ((baseline, "baseline"), (current, "current"))]
+    return _scored(means[0].join(means[1], "column_name"), "current_mean", "baseline_mean", threshold, denominator)
+
+
 def drift_summary(column_drifts: DataFrame) -> DataFrame:
     """Whether any column drifted and the mean of the non-NULL scores.
 

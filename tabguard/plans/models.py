@@ -13,9 +13,12 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabguard.operators import drift as D
 from tabguard.operators import evaluate as EV
+from tabguard.operators import profile as P
 from tabguard.operators import train as TR
 from tabguard.operators import validate as V
+from tabguard.operators.ingest import table_exists
 from tabguard.plans import prepare as PP
 from tabguard.sources import bundles as B
 from tabguard.sources import reports as R
@@ -134,26 +137,42 @@ def score_with_trained_model(spark: SparkSession, root: str) -> DataFrame:
     return B.score_vectors(bundle, req)
 
 
+def validate_run(spark: SparkSession, samples: DataFrame, contract: V.Contract, out: str) -> DataFrame:
+    """The findings on ``samples``; report, profile and drift are written below ``out``.
+
+    The drift is that from the profile of the run before, and is written only if
+    there was one. Its profile is replaced last, so a run that was stopped can
+    start over.
+    """
+    V.validation_report(spark, samples, contract).coalesce(1).write.mode("overwrite").json(f"{out}/report")
+    P.describe_numeric(samples, P.profile_columns(samples)).coalesce(1).write.mode("overwrite").parquet(f"{out}/profile")
+    profile = spark.read.parquet(f"{out}/profile")
+    if table_exists(spark, f"{out}/baseline"):
+        drift = D.profile_drift(spark.read.parquet(f"{out}/baseline"), profile, contract.threshold("drift", 0.1))
+        drift.coalesce(1).write.mode("overwrite").parquet(f"{out}/drift")
+    profile.write.mode("overwrite").parquet(f"{out}/baseline")
+    return V.schema_findings(spark, samples, contract).unionByName(V.data_findings(samples, contract).drop("bound"))
+
+
 def run_training_job(
-    spark: SparkSession, root: str, contract: str = "samples_v2", algorithm: str = "random_forest", out_dir: str | None = None
+    spark: SparkSession,
+    root: str,
+    contract: str = "samples_v2",
+    algorithm: str = "random_forest",
+    out_dir: str | None = None,
+    fail_on: str = "error",
 ) -> DataFrame:
     """Validate, gate, preprocess, train and evaluate as one application.
 
-    All of samples is validated as one run (drift against the previous run's
-    stored profile when there is one); a failed gate raises before anything
-    else is written.
+    All of samples is validated as one run. A gate that fails by ``fail_on``
+    raises before anything but the validation is written. Runs with the same
+    ``out_dir`` compare their data with that of the run before, and must not
+    overlap.
     """
-    from tabguard.operators import profile as P
-
     out = out_dir or run_dir(spark, "training_job")
     samples = read_table(spark, root, "samples")
     c = V.Contract.from_rules(read_table(spark, root, "schema_rules"), contract)
-    findings = V.schema_findings(spark, samples, c).unionByName(V.data_findings(samples, c).drop("bound"))
-    report = V.validation_report(spark, samples, c)
-    report.coalesce(1).write.mode("overwrite").json(f"{out}/validation/report")
-    profile = P.describe_numeric(samples, P.profile_columns(samples))
-    profile.coalesce(1).write.mode("overwrite").parquet(f"{out}/validation/baseline")
-    V.enforce_gate(V.gate(findings, "error"))
+    V.enforce_gate(V.gate(validate_run(spark, samples, c, f"{out}/validation"), fail_on))
     distinct = PP.distinct_samples(spark, root)
     PP.preprocess_job(spark, distinct, f"{out}/preprocess")
     p = PP.prepare(spark, distinct)

@@ -7,8 +7,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tabguard.operators import validate as V
 from tabguard.operators.prepare import class_quotas
-from tabguard.plans import batches, ingest
+from tabguard.plans import batches, ingest, models
 from tabguard.sources.csv import read_csv, write_csv
 from tabguard.sources.tables import read_table
 from tabguard.streaming import jobs
@@ -80,3 +81,17 @@ def test_the_gate_gives_a_row_for_a_batch_without_findings(spark, sf01, monkeypa
         found = getattr(batches.V, name)
         monkeypatch.setattr(batches.V, name, lambda *a, f=found: f(*a).limit(0))
     assert [tuple(r) for r in batches.gate_batch(spark, sf01, b).collect()] == [(b, True, 0, [])]
+
+
+def test_a_second_run_measures_drift_from_the_first(spark, sf01, tmp_path):
+    contract = V.Contract.from_rules(read_table(spark, sf01, "schema_rules"), "samples_v2")
+    samples = read_table(spark, sf01, "samples").where("batch_id = 2026061500")
+    models.validate_run(spark, samples, contract, str(tmp_path))
+    assert not (tmp_path / "drift").exists()
+    means = {r.column_name: r.mean for r in spark.read.parquet(f"{tmp_path}/baseline").where("column_name LIKE 'feature%'").collect()}
+    name = max(means, key=means.get)
+    models.validate_run(spark, samples.withColumn(name, F.col(name) * 2), contract, str(tmp_path))
+    drift = {r.column_name: r for r in spark.read.parquet(f"{tmp_path}/drift").collect()}
+    assert [c for c, r in drift.items() if r.drifted] == [name]
+    assert drift[name].baseline_mean == means[name]
+    assert drift[name].current_mean == pytest.approx(2 * means[name])
