@@ -102,19 +102,19 @@ def _file(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({name: np.concatenate(column) for name, column in zip(names, columns)})
 
 
-#: An anchor's place and its reach as one number.
-PLACE = "shiftleft(cast(at AS bigint), 16) | shiftleft(cast(before AS bigint), 8) | after"
+#: An anchor's place, its reach, and whether it is so common that its suffixes fill several ranges, as one number.
+PLACE = "shiftleft(cast(common AS bigint), 62) | shiftleft(cast(at AS bigint), 16) | shiftleft(cast(before AS bigint), 8) | after"
 
 
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The suffix at each repeated anchor, with the bytes before it that its strings reach back to."""
-    names = ["k1", "k2", "at", "before", "after", "lead", "part"]
+    names = ["k1", "k2", "at", "before", "after", "common", "lead", "part"]
     for batch in batches:
         rows: list[tuple] = []
         for k1, k2, text, found in zip(batch["k1"], batch["k2"], batch["text"], batch["found"]):
             for place in np.unique(found).tolist():
-                p, b, a = place >> 16, place >> 8 & 255, place & 255
-                rows.append((k1, k2, p, b, a, text[p : p + LEAD], text[p - b : p - a + LENGTH]))
+                p, b, a = place >> 16 & int(_LOW), place >> 8 & 255, place & 255
+                rows.append((k1, k2, p, b, a, bool(place >> 62), text[p : p + LEAD], text[p - b : p - a + LENGTH]))
             if len(rows) > BUCKET:
                 yield pd.DataFrame(rows, columns=names)
                 rows = []
@@ -177,9 +177,10 @@ def _repeated(bucket: pd.DataFrame) -> np.ndarray:
 def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Repeated passages of one range of suffixes.
 
-    The first and last leading bytes of a range may go on in the next range.
-    Their strings are given out once each with a digest, and with their place
-    unless they are known to repeat.
+    A range ends between different leading bytes, so no string has an equal in
+    another range, unless its anchor is too common for one range. Such strings
+    at either end of the range are given out once each with a digest, and with
+    their place unless they are known to repeat.
     """
     held = [batch for batch in batches if len(batch)]
     if not held:
@@ -201,7 +202,7 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"k1": bucket["k1"].to_numpy()[row], "k2": bucket["k2"].to_numpy()[row], "at": at - high, "until": at - low + LENGTH, "digest": None})
 
     leads = bucket["lead"]
-    edge = np.flatnonzero(first & ((leads == leads.min()) | (leads == leads.max())).to_numpy())
+    edge = np.flatnonzero(first & bucket["common"].to_numpy(dtype=bool) & ((leads == leads.min()) | (leads == leads.max())).to_numpy())
     for start in range(0, len(edge), 256):
         seen: dict[bytes, tuple] = {}
         for i in edge[start : start + 256]:
@@ -218,13 +219,13 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """Spans of bytes (``at``, ``until``) to remove, which may overlap, by the keys of ``docs`` (``k1``, ``k2``, ``text``)."""
     filed = saved(docs.mapInPandas(_file, "k1 long, k2 long, anchor long, at int, before short, after short, until int"), "anchors")
     places = filed.where("until = 0")
-    twice = places.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    twice = places.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor", (F.col("n") > BUCKET).alias("common"))
     found = places.join(twice, "anchor").groupBy("k1", "k2").agg(F.collect_list(F.expr(PLACE)).alias("found"))
     found = saved(found, "repeated_anchors")
-    suffixes = docs.join(found, ["k1", "k2"]).mapInPandas(_cut, "k1 long, k2 long, at int, before short, after short, lead binary, part binary")
+    suffixes = docs.join(found, ["k1", "k2"]).mapInPandas(_cut, "k1 long, k2 long, at int, before short, after short, common boolean, lead binary, part binary")
     buckets = -(-(found.agg(F.sum(F.size("found"))).first()[0] or 0) // BUCKET)
-    # The hash spreads suffixes with the same leading bytes over several ranges where they are very many.
-    ranges = suffixes.repartitionByRange(max(1, buckets), "lead", F.xxhash64("k1", "at"))
+    # Suffixes of a very common anchor are spread by a hash; all others with the same leading bytes share a range.
+    ranges = suffixes.repartitionByRange(max(1, buckets), "lead", F.when(F.col("common"), F.xxhash64("k1", "at")))
     compared = saved(ranges.mapInPandas(_compare, "k1 long, k2 long, at int, until int, digest binary"), "repeats")
     # One row per range and string at most, so a string's rows are no more than the ranges.
     split = compared.where("digest IS NOT NULL").groupBy("digest").agg(F.collect_list(F.struct("k1", "k2", "at", "until")).alias("rows")).where("size(rows) > 1")
