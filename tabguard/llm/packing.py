@@ -14,6 +14,8 @@ from itertools import count
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,7 +55,11 @@ class WordTokenizer:
 
     def _learn(self, words: list[str]) -> None:
         """Remember ``words``; a mark after a letter is a token of its own, so the word before it is learnt without it."""
-        split = {w: (w[:-1], w[-1]) if w[-1:] in (".", ",", "!") and w[-2:-1].isalpha() else (w, "") for w in words}
+        split = {}
+        for w in words:
+            # Python lower-cases a capital sigma by its place in the word and a dotted capital I to two characters.
+            low = w if "\u03a3" in w or "\u0130" in w else w.lower()
+            split[w] = (low[:-1], low[-1]) if low[-1:] in (".", ",", "!") and low[-2:-1].isalpha() else (low, "")
         parts = [p for p in {p for pair in split.values() for p in pair} if p not in self.known]
         for part, found in zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)):
             self.known[part] = np.array(found.ids, dtype=np.uint32).tobytes()
@@ -61,8 +67,7 @@ class WordTokenizer:
             self.known[word] = self.known[stem] + self.known[mark]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        # Python lower-cases a capital sigma by its place in the word and a dotted capital I to two characters.
-        words = [(t if "\u03a3" in t or "\u0130" in t else t.lower()).replace("\n", " ").split(" ") for t in texts]
+        words = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.string()), "\n", " "), " ")
         return look_up(words, self.known, self._learn)
 
 

@@ -94,7 +94,11 @@ class PieceTransducer:
                     raise ValueError("models with a table of character replacements are not supported")
                 self.prefix, self.squeeze = bool(normaliser.get(3, 1)), bool(normaliser.get(4, 1))
         self.frozen = re.compile("|".join(map(re.escape, sorted(frozen, key=len, reverse=True)))) if frozen else None
-        self.longest = max(map(len, self.arcs), default=1)
+        # Lengths of the pieces that end with the same two characters, longest first.
+        lengths: dict[str, set[int]] = {}
+        for text in self.scores:
+            lengths.setdefault(text[-2:], {1}).add(len(text))
+        self.lengths = {end: sorted(found, reverse=True) for end, found in lengths.items()}
         # Text may be cut where no piece goes on: before white space, and around line feeds if no piece has them.
         inner = any(SPACE in p.lstrip(SPACE) for p in self.arcs)
         line = any("\n" in p for p in self.arcs)
@@ -114,28 +118,29 @@ class PieceTransducer:
 
     def _merged(self, text: str) -> list[str]:
         """``text`` after merging, again and again, the pair whose piece has the best score."""
-        parts = list(text)
-        while len(parts) > 1:
-            score, at = max((self.scores.get(a + b, -np.inf), -i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if score == -np.inf:
-                break
-            parts[-at : 2 - at] = [parts[-at] + parts[1 - at]]
+        parts, score = list(text), self.scores.get
+        pairs = [score(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
+        while pairs and (best := max(pairs)) > -np.inf:
+            at = pairs.index(best)
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            del pairs[at]
+            for i in range(max(0, at - 1), min(at + 1, len(pairs))):
+                pairs[i] = score(parts[i] + parts[i + 1], -np.inf)
         return parts
 
     def _may_follow(self, last: str, piece: str) -> bool:
-        found = self.follows.get((last, piece))
-        if found is None:
-            found = self.follows[last, piece] = self._merged(last + piece) == [last, piece]
+        found = self.follows[last, piece] = self._merged(last + piece) == [last, piece]
         return found
 
     def _path(self, text: str) -> list[int]:
         """Ids on the shortest path through ``text``: for each place, the last piece of the only path that leads there."""
-        arcs, last = self.arcs, [""] + [None] * len(text)
+        arcs, scores, follows, last = self.arcs, self.scores, self.follows, [""] + [None] * len(text)
         for end in range(1, len(text) + 1):
-            for start in range(max(0, end - self.longest), end):
-                piece, before = text[start:end], last[start]
-                if before is not None and (piece in self.scores or end - start == 1):
-                    if not before or before not in arcs or piece not in arcs or self._may_follow(before, piece):
+            for size in self.lengths.get(text[max(0, end - 2) : end], (1,)):
+                before = last[end - size] if size <= end else None
+                if before is not None and ((piece := text[end - size : end]) in scores or size == 1):
+                    fits = not before or follows.get((before, piece))
+                    if fits or fits is None and self._may_follow(before, piece):
                         last[end] = piece
                         break
         ids, end = [], len(text)
@@ -156,7 +161,7 @@ class PieceTransducer:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.follows) > 1 << 21:
             self.follows.clear()
-        return look_up([self.words.findall(self.normalise(t)) for t in texts], self.known, self._learn)
+        return look_up(pa.array([self.words.findall(self.normalise(t)) for t in texts], pa.list_(pa.string())), self.known, self._learn)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that the transducer reads to write ``ids``, with spaces for their marks."""

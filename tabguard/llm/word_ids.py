@@ -5,22 +5,22 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 
 #: Words whose ids are remembered, at about 200 bytes each.
 KNOWN_WORDS = 1 << 20
 
 
-def look_up(texts: list[list[str]], known: dict[str, bytes], learn: Callable[[list[str]], None]) -> list[np.ndarray]:
+def look_up(texts: pa.ListArray, known: dict[str, bytes], learn: Callable[[list[str]], None]) -> list[np.ndarray]:
     """The ids of every text, given as its words, one array each.
 
     ``known`` holds the ids of words as 32-bit numbers; ``learn`` adds words to it.
     """
     if len(known) > KNOWN_WORDS:
         known.clear()
-    words = [w for found in texts for w in found]
-    distinct = list(dict.fromkeys(words))
-    place = dict(zip(distinct, range(len(distinct))))
-    codes = np.fromiter(map(place.__getitem__, words), dtype=np.int64, count=len(words))
+    words = texts.flatten().dictionary_encode()
+    distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+    codes = words.indices.to_numpy()
     learn([w for w in distinct if w not in known])
     ids = [known[w] for w in distinct]
     sizes = np.array([len(x) // 4 for x in ids], dtype=np.int64)
@@ -30,5 +30,5 @@ def look_up(texts: list[list[str]], known: dict[str, bytes], learn: Callable[[li
     ends = np.cumsum(lengths)
     source = np.repeat((np.cumsum(sizes) - sizes)[codes] - (ends - lengths), lengths)
     tokens = flat[source + np.arange(len(source))]
-    edges = np.concatenate([[0], ends])[np.cumsum([0, *map(len, texts)])]
+    edges = np.concatenate([[0], ends])[np.cumsum([0, *texts.value_lengths().to_pylist()])]
     return [tokens[a:b] for a, b in zip(edges, edges[1:])]
