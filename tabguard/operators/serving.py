@@ -1,7 +1,8 @@
 """Statistics of the scoring service from its request and call logs.
 
-Log lines are shipped at least once, so every statistic first keeps one line
-per ``log_id``; duplicates collapse in a map-side partial aggregate.
+Log lines are shipped at least once, so every statistic keeps one line per
+``log_id``. Copies are identical, so lines are filtered and cut to the columns
+in use first, and only these are shuffled.
 """
 
 from __future__ import annotations
@@ -23,13 +24,14 @@ def distinct_lines(log: DataFrame, key: str = "log_id") -> DataFrame:
     return log.dropDuplicates([key])
 
 
-def prediction_calls(log: DataFrame, endpoint: str = "/predict") -> DataFrame:
-    return distinct_lines(log).where(F.col("endpoint") == endpoint)
+def prediction_calls(log: DataFrame, *columns: str, endpoint: str = "/predict") -> DataFrame:
+    """``columns`` of every distinct call of ``endpoint``."""
+    return distinct_lines(log.where(F.col("endpoint") == endpoint).select("log_id", *columns))
 
 
 def request_counts(log: DataFrame, window: str | None = "1 hour", time_col: str = "started_at") -> DataFrame:
     """Calls and failed calls per window of ``time_col`` (aligned to UTC midnight)."""
-    calls = prediction_calls(log)
+    calls = prediction_calls(log, "status_code", time_col)
     failed = F.count_if(F.col("status_code") != 200)
     if window is None:
         return calls.agg(
@@ -44,7 +46,7 @@ def request_counts(log: DataFrame, window: str | None = "1 hour", time_col: str
 
 def latency_histogram(log: DataFrame, buckets: Sequence[float] = DEFAULT_BUCKETS) -> DataFrame:
     """Cumulative bucket counts, total count and sum of successful call latencies."""
-    ok = prediction_calls(log).where(F.col("status_code") == 200)
+    ok = prediction_calls(log.where(F.col("status_code") == 200), "latency_s")
     lat = F.col("latency_s")
     agg = ok.agg(
         *[F.count_if(lat <= F.lit(b)).alias(f"b{i}") for i, b in enumerate(buckets)],
@@ -62,7 +64,7 @@ def latency_histogram(log: DataFrame, buckets: Sequence[float] = DEFAULT_BUCKETS
 
 def latency_quantiles_approx(log: DataFrame, probs: Sequence[float] = (0.5, 0.95, 0.99), accuracy: int = 10_000) -> DataFrame:
     """Daily sketched latency quantiles of successful calls per endpoint."""
-    ok = distinct_lines(log).where(F.col("status_code") == 200)
+    ok = distinct_lines(log.where(F.col("status_code") == 200).select("log_id", "endpoint", "started_at", "latency_s"))
     return ok.groupBy(utc_date(F.col("started_at")).alias("day"), "endpoint").agg(
         F.count(F.lit(1)).alias("n_calls"),
         F.percentile_approx("latency_s", list(probs), accuracy).alias("_q"),
@@ -78,7 +80,7 @@ def client_request_stats(requests: DataFrame, log: DataFrame) -> DataFrame:
         F.min("received_at").alias("first_seen"),
         F.max("received_at").alias("last_seen"),
     )
-    calls = prediction_calls(log).select("request_id", "status_code", "latency_s").where(F.col("request_id").isNotNull())
+    calls = prediction_calls(log.where(F.col("request_id").isNotNull()), "request_id", "status_code", "latency_s")
     matched = calls.join(req.select("request_id", "client_id"), "request_id")
     call_stats = matched.groupBy("client_id").agg(
         F.count(F.lit(1)).alias("n_calls"), F.count_if(F.col("status_code") != 200).alias("n_failed")
