@@ -118,7 +118,7 @@ def distinct_clients_approx(requests: DataFrame, rsd: float = 0.01) -> DataFrame
 def error_breakdown(log: DataFrame) -> DataFrame:
     """Failed calls per day, endpoint, status and first line of the error."""
     lines = distinct_lines(log).withColumn("day", utc_date(F.col("started_at")))
-    head = F.trim(F.split(F.col("error"), "\n", 2).getItem(0))
+    head = F.trim(F.split(F.col("error"), "\n", 2).getItem(0), F.lit(" \t\r"))
     totals = lines.groupBy("day", "endpoint").agg(F.count(F.lit(1)).alias("_all"))
     failed = (
         lines.where(F.col("status_code") != 200)
