@@ -1,9 +1,10 @@
 """Judging pages by rules on their urls and, where none fits, by their host's links.
 
-Trust starts at hosts whose pages the rules mostly allow and flows along links:
-whom a trusted host links to is trusted. Distrust starts at hosts whose pages
-are mostly blocked and flows against links: who links to a blocked host is
-distrusted. A host above which distrust outweighs trust is blocked.
+Trust starts at hosts with pages that the rules allow and flows along links:
+whom a trusted host links to is trusted. Distrust starts at hosts with blocked
+pages and flows against links: who links to a blocked host is distrusted. A host
+starts with as much of each as it has such pages, so one with both gets both. A
+host at which distrust outweighs trust is blocked.
 """
 
 from __future__ import annotations
@@ -71,8 +72,9 @@ def host_edges(pages: DataFrame) -> DataFrame:
 def host_scores(seeds: DataFrame, edges: DataFrame, steps: int = STEPS, damping: float = DAMPING) -> DataFrame:
     """Personalised PageRank of trust and of distrust: ``host``, ``trust``, ``distrust``.
 
-    ``seeds`` has ``host`` and ``kind`` (``trust`` or ``distrust``); each kind
-    starts with one in all, shared by its seeds.
+    ``seeds`` has ``host``, ``kind`` (``trust`` or ``distrust``) and ``pages``,
+    the score that the host starts with. The kinds are not scaled to one total,
+    or a rare verdict would weigh more than a common one.
     """
     ways = edges.select(F.lit("trust").alias("kind"), "src", "dst", "weight").unionByName(
         edges.select(F.lit("distrust").alias("kind"), F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
@@ -80,8 +82,7 @@ def host_scores(seeds: DataFrame, edges: DataFrame, steps: int = STEPS, damping:
     out = ways.groupBy("kind", "src").agg(F.sum("weight").alias("out"))
     ways = ways.join(out, ["kind", "src"]).select("kind", F.col("src").alias("host"), "dst", (F.col("weight") / F.col("out")).alias("share"))
     ways = saved(ways, "host_links")
-    count = seeds.groupBy("kind").agg(F.count("*").alias("seeds"))
-    start = saved(seeds.join(F.broadcast(count), "kind").select("kind", "host", (1 / F.col("seeds")).alias("score")), "host_seeds")
+    start = saved(seeds.select("kind", "host", F.col("pages").cast("double").alias("score")), "host_seeds")
     score = start
     for step in range(steps if not ways.isEmpty() else 0):
         moved = score.join(ways, ["kind", "host"]).select("kind", F.col("dst").alias("host"), (F.col("score") * F.col("share") * damping).alias("score"))
@@ -105,12 +106,8 @@ def judge_pages(pages: DataFrame, rules: dict[str, str] = URL_RULES) -> DataFram
     for rule, verdict in rules.items():
         ruled = F.when(F.col("rule") == rule, F.lit(verdict)).otherwise(ruled)
     judged = parts.withColumn("ruled", ruled)
-    share = lambda verdict: F.avg(F.coalesce(F.col("ruled") == verdict, F.lit(False)).cast("double"))
-    seeds = (
-        judged.where("host <> ''").groupBy("host").agg(share("allow").alias("allowed"), share("block").alias("blocked"))
-        .select("host", F.when(F.col("allowed") > 0.5, "trust").when(F.col("blocked") > 0.5, "distrust").alias("kind"))
-        .where("kind IS NOT NULL")
-    )
+    kind = F.when(F.col("ruled") == "allow", "trust").otherwise("distrust").alias("kind")
+    seeds = judged.where("host <> '' AND ruled IS NOT NULL").groupBy("host", kind).agg(F.count("*").alias("pages"))
     scores = host_scores(seeds, saved(host_edges(parts), "host_edges"))
     hosts = saved(scores.select(F.col("host").alias("scored"), (F.col("distrust") > F.col("trust")).alias("bad")), "host_verdicts")
     joined = judged.drop("html").join(lookup(hosts), F.col("host") == F.col("scored"), "left")

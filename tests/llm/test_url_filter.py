@@ -60,6 +60,14 @@ def test_trust_follows_links_and_distrust_goes_against_them(spark):
     assert [found[i][3] for i in range(1, 8)] == ["allow", "block", "allow", "allow", "block", "allow", "allow"]
 
 
+def test_hosts_with_few_ruled_pages_are_judged_by_them(spark):
+    pages = [("bad.net", "/no/", 2), ("bad.net", "/yes/", 1), ("bad.net", "/", 9), ("good.net", "/no/", 1), ("good.net", "/yes/", 3), ("good.net", "/", 9)]
+    rows = [f"http://{host}{path}" for host, path, n in pages for _ in range(n)] + ["http://farm.org/"]
+    rows = [(i, url, '<a href="http://bad.net/">x</a>' if "farm" in url else "") for i, url in enumerate(rows)]
+    found = judged(spark, rows, {"net/yes/": "allow", "net/no/": "block"})
+    assert {(host, verdict) for host, _, rule, verdict in found.values() if not rule} == {("bad.net", "block"), ("good.net", "allow"), ("farm.org", "block")}
+
+
 def test_empty_table(spark):
     assert judged(spark, []) == {}
 
