@@ -26,8 +26,10 @@ URL_RULES = {
     "com/de/": "block",
 }
 DAMPING = 0.85
-#: After so many steps, what is still to come is below a tenth of the whole.
-STEPS = 12
+#: Scores are final once none changes by more than this share of itself.
+TOLERANCE = 1e-6
+#: Steps between two looks at the change, after which scores are saved.
+STEPS = 6
 LINK = r"""(?i)(?:href|src)\s*=\s*["']?\s*((?:https?:)?//[^"'\s<>]+)"""
 
 
@@ -69,12 +71,14 @@ def host_edges(pages: DataFrame) -> DataFrame:
     return edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
 
 
-def host_scores(seeds: DataFrame, edges: DataFrame, steps: int = STEPS, damping: float = DAMPING) -> DataFrame:
+def host_scores(seeds: DataFrame, edges: DataFrame, tolerance: float = TOLERANCE, damping: float = DAMPING) -> DataFrame:
     """Personalised PageRank of trust and of distrust: ``host``, ``trust``, ``distrust``.
 
     ``seeds`` has ``host``, ``kind`` (``trust`` or ``distrust``) and ``pages``,
     the score that the host starts with. The kinds are not scaled to one total,
-    or a rare verdict would weigh more than a common one.
+    or a rare verdict would weigh more than a common one. A host that is reached
+    for the first time changes by all of its score, so steps go on until every
+    host that links lead to has one.
     """
     ways = edges.select(F.lit("trust").alias("kind"), "src", "dst", "weight").unionByName(
         edges.select(F.lit("distrust").alias("kind"), F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
@@ -83,13 +87,16 @@ def host_scores(seeds: DataFrame, edges: DataFrame, steps: int = STEPS, damping:
     ways = ways.join(out, ["kind", "src"]).select("kind", F.col("src").alias("host"), "dst", (F.col("weight") / F.col("out")).alias("share"))
     ways = saved(ways, "host_links")
     start = saved(seeds.select("kind", "host", F.col("pages").cast("double").alias("score")), "host_seeds")
-    score = start
-    for step in range(steps if not ways.isEmpty() else 0):
-        moved = score.join(ways, ["kind", "host"]).select("kind", F.col("dst").alias("host"), (F.col("score") * F.col("share") * damping).alias("score"))
-        back = start.select("kind", "host", (F.col("score") * (1 - damping)).alias("score"))
-        score = moved.unionByName(back).groupBy("kind", "host").agg(F.sum("score").alias("score"))
-        if step % 4 == 3:
-            score = saved(score, "host_scores")
+    ways, back = lookup(ways), start.select("kind", "host", (F.col("score") * (1 - damping)).alias("score"))
+    score, moving = start, not ways.isEmpty()
+    while moving:
+        before = score.select("kind", "host", F.col("score").alias("before"))
+        for _ in range(STEPS):
+            moved = score.join(ways, ["kind", "host"]).select("kind", F.col("dst").alias("host"), (F.col("score") * F.col("share") * damping).alias("score"))
+            score = moved.unionByName(back).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+        score = saved(score, "host_scores")
+        change = F.abs(F.col("score") - F.coalesce("before", F.lit(0.0)))
+        moving = not score.join(before, ["kind", "host"], "left").where(change > tolerance * F.col("score")).isEmpty()
     kind = lambda name: F.coalesce(F.sum(F.when(F.col("kind") == name, F.col("score"))), F.lit(0.0)).alias(name)
     return score.groupBy("host").agg(kind("trust"), kind("distrust"))
 

@@ -68,6 +68,20 @@ def test_hosts_with_few_ruled_pages_are_judged_by_them(spark):
     assert {(host, verdict) for host, _, rule, verdict in found.values() if not rule} == {("bad.net", "block"), ("good.net", "allow"), ("farm.org", "block")}
 
 
+def test_distrust_reaches_the_end_of_a_long_chain(spark):
+    link = '<a href="http://h{}.net/">x</a>'.format
+    found = judged(spark, [(0, "http://h0.net/no/", "")] + [(i, f"http://h{i}.net/", link(i - 1)) for i in range(1, 31)], {"net/no/": "block"})
+    assert {verdict for _, _, _, verdict in found.values()} == {"block"}
+
+
+def test_scores_are_final(spark):
+    edges = [("a", "b", 1), ("b", "a", 1)]
+    seeds = spark.createDataFrame([("a", "trust", 3)], "host string, kind string, pages long")
+    found = {r.host: r.trust for r in urls.host_scores(seeds, spark.createDataFrame(edges, "src string, dst string, weight long")).collect()}
+    # a = 3 * 0.15 + 0.85 b and b = 0.85 a
+    assert abs(found["a"] - 0.45 / (1 - 0.85**2)) < 1e-5 and abs(found["b"] - 0.85 * found["a"]) < 1e-5
+
+
 def test_empty_table(spark):
     assert judged(spark, []) == {}
 
