@@ -1,15 +1,13 @@
 """Nearest neighbours by inner product from balanced posting lists.
 
 Vectors are clustered into lists of like size. A vector near the boundary of
-several clusters is put into each of their lists. A query finds the centroids
-near it by walking a graph that links each centroid to those around it, keeps
-the lists whose centroid is not much farther than the nearest one, and is
-compared with every vector in them.
+several clusters is put into each of their lists. A query takes the lists in
+order of their centroids' distance until they hold enough vectors, and those not
+much farther, and is compared with every vector in them.
 """
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,10 +26,10 @@ QUERY_EVERY = 20
 SAMPLE, MOST_LISTS, LIST_SIZE = 20_000, 2048, 256
 #: A vector is put into at most so many lists, whose centroids are at most so many times as far as its nearest.
 COPIES, COPY_RATIO = 8, 1.3
-#: A query searches lists whose centroids are at most so many times as far as the nearest, of the nearest so many.
-SEARCH_RATIO, MOST_SEARCHED = 1.15, 48
-#: Links of each centroid in the graph.
-LINKS = 24
+#: A query searches lists whose centroids are at most so many times as far as the last one it needs, and so many at least.
+SEARCH_RATIO, LEAST_SEARCHED = 1.15, 48
+#: Queries whose lists are given out at once.
+ASKED = 64
 #: Vectors or queries of one list that meet in one task.
 BLOCK = 20_000
 
@@ -43,7 +41,7 @@ def _distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Lists:
-    """Centroids and the graph between them; at most ``MOST_LISTS`` rows.
+    """Centroids of the lists; at most ``MOST_LISTS`` rows.
 
     Vectors get one more component that makes all of them as long as the
     longest, so that the nearest by distance is the one with the largest inner
@@ -51,7 +49,6 @@ class Lists:
     """
 
     centroids: np.ndarray
-    links: np.ndarray
     longest: float
 
     @classmethod
@@ -70,46 +67,37 @@ class Lists:
             filled = sizes > 0
             centroids[filled] = sums[filled] / sizes[filled, None]
             sizes = np.maximum(sizes, 1)
-        near = np.argsort(_distances(centroids, centroids), axis=1, kind="stable")[:, 1 : LINKS + 1]
-        return cls(centroids, near, longest)
+        return cls(centroids, longest)
 
     @staticmethod
     def lift(vectors: np.ndarray, longest: float) -> np.ndarray:
         rest = np.sqrt(np.maximum(longest**2 - (vectors**2).sum(axis=1), 0))
         return np.hstack([vectors, rest[:, None]])
 
-    def place(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Row and list of every copy of the ``vectors``."""
+    def place(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Row and list of every copy of the ``vectors``, and whether it is the one in the nearest list."""
         distance = _distances(self.lift(vectors, self.longest), self.centroids)
         k = min(COPIES, distance.shape[1])
         near = np.argpartition(distance, k - 1, axis=1)[:, :k]
         ways = np.take_along_axis(distance, near, axis=1)
-        return (found := np.nonzero(ways <= COPY_RATIO * ways.min(axis=1, keepdims=True) + 1e-12))[0], near[found]
-
-    def search(self, query: np.ndarray) -> list[int]:
-        """Lists for one query: best first through the graph until nothing nearer turns up."""
-        query = np.append(query / max(np.linalg.norm(query), 1e-300) * self.longest, 0.0)
-        away = lambda ids: np.sqrt(((self.centroids[ids] - query) ** 2).sum(axis=1))
-        start = np.arange(0, len(self.centroids), max(1, len(self.centroids) // 16))
-        seen = np.zeros(len(self.centroids), dtype=bool)
-        seen[start] = True
-        open_ways = list(zip(away(start).tolist(), start.tolist()))
-        best = sorted((-d, i) for d, i in open_ways)[-MOST_SEARCHED:]
-        heapq.heapify(open_ways)
-        heapq.heapify(best)
-        while open_ways:
-            distance, at = heapq.heappop(open_ways)
-            if len(best) == MOST_SEARCHED and distance > -best[0][0]:
-                break
-            new = self.links[at][~seen[self.links[at]]]
-            seen[new] = True
-            for d, i in zip(away(new).tolist(), new.tolist()):
-                heapq.heappush(open_ways, (d, i))
-                heapq.heappush(best, (-d, i))
-                if len(best) > MOST_SEARCHED:
-                    heapq.heappop(best)
-        nearest = -max(best)[0]
-        return [i for d, i in best if -d <= SEARCH_RATIO * nearest + 1e-12]
+        found = np.nonzero(ways <= COPY_RATIO * ways.min(axis=1, keepdims=True) + 1e-12)
+        return found[0], near[found], found[1] == ways.argmin(axis=1)[found[0]]
+
+    def search(self, queries: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Row and list for every list that one of the ``queries`` needs.
+
+        ``sizes`` has the number of vectors whose nearest list each one is, so
+        copies don't count. One more than the nearest are needed, as the query
+        itself may be among them. If all lists hold fewer, all are searched.
+        """
+        lengths = np.maximum(np.linalg.norm(queries, axis=1, keepdims=True), 1e-300)
+        distance = _distances(np.pad(queries / lengths * self.longest, ((0, 0), (0, 1))), self.centroids)
+        order = np.argsort(distance, axis=1, kind="stable")
+        ways = np.take_along_axis(distance, order, axis=1)
+        short = (np.cumsum(sizes[order], axis=1) <= NEAREST).sum(axis=1, keepdims=True)
+        last = np.take_along_axis(ways, np.minimum(short, len(sizes) - 1), axis=1)
+        found = np.nonzero((ways <= SEARCH_RATIO * last + 1e-12) | (np.arange(len(sizes)) < LEAST_SEARCHED))
+        return found[0], order[found]
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -171,15 +159,21 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 2048):
                 part = batch.iloc[at : at + 2048]
-                rows, found = lists.value.place(_stack(part["vector"]))
-                yield part.iloc[rows].assign(list=found)
+                rows, found, nearest = lists.value.place(_stack(part["vector"]))
+                yield part.iloc[rows].assign(list=found, nearest=nearest)
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [lists.value.search(np.asarray(v, dtype=np.float64)) for v in batch["vector"]]
-            yield batch.assign(list=found).explode("list").astype({"list": "int64"})
+            for at in range(0, len(batch), ASKED):
+                part = batch.iloc[at : at + ASKED]
+                rows, found = lists.value.search(_stack(part["vector"]), sizes)
+                yield part.iloc[rows].assign(list=found)
 
-    posted = saved(vectors.mapInPandas(place, "vec_id long, vector array<double>, list long"), "posting_lists")
+    posted = saved(vectors.mapInPandas(place, "vec_id long, vector array<double>, list long, nearest boolean"), "posting_lists")
+    # An id with several vectors counts once.
+    held = posted.where("nearest").groupBy("vec_id").agg(F.min("list").alias("list")).groupBy("list").count().collect()
+    sizes = np.zeros(len(lists.value.centroids), dtype=np.int64)
+    sizes[[r["list"] for r in held]] = [r["count"] for r in held]
     asked = saved(
         queries.dropDuplicates(["vec_id"]).select(F.col("vec_id").alias("query_id"), "vector").mapInPandas(search, "query_id long, vector array<double>, list long"),
         "list_queries",

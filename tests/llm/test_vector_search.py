@@ -43,6 +43,24 @@ def test_recall(spark, data_dir):
         assert all(abs(s - float((vectors[i] * vectors[q]).sum())) < 1e-12 for i, s in rows)
 
 
+def test_outliers_and_small_groups_among_hundreds_of_lists(spark, monkeypatch):
+    monkeypatch.setattr(search, "LIST_SIZE", 32)
+    rng = np.random.default_rng(11)
+    centres = rng.normal(size=(60, 16))
+    points = centres[rng.integers(0, 60, 10_000)] + 0.7 * rng.normal(size=(10_000, 16))
+    points[:200] = np.repeat(1.5 * rng.normal(size=(20, 16)), 10, axis=0) + 0.001 * rng.normal(size=(200, 16))
+    points[200:300] = 2 * rng.normal(size=(100, 16))
+    vectors = dict(enumerate(points))
+    asked = [*range(0, 300, 5), *range(300, 10_000, 100)]
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in vectors.items()], "vec_id long, vector array<double>")
+    found = by_query(search.nearest_vectors(df, df.where(df.vec_id.isin(asked))).collect())
+    expected = plain(vectors, asked)
+    assert {len(found.get(q, [])) for q in asked} == {search.NEAREST}
+    hits = {q: len({i for i, _ in found[q]} & {i for i, _ in expected[q]}) / search.NEAREST for q in asked}
+    assert np.mean([hits[q] for q in asked if q < 300]) >= 0.95
+    assert np.mean([hits[q] for q in asked if q >= 300]) >= 0.95
+
+
 def test_ties_lengths_and_odd_vectors(spark):
     rng = np.random.default_rng(3)
     good = {i: [1.0, 2.0] if i % 3 == 0 else rng.normal(size=2).tolist() for i in range(0, 90)}
