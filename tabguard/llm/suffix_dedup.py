@@ -31,8 +31,8 @@ LENGTH = 200
 ANCHOR = 40
 #: Places in a string at which its anchor can start.
 PLACES = LENGTH - ANCHOR + 1
-#: Leading bytes that suffixes are partitioned by.
-LEAD = 16
+#: Leading bytes that suffixes are partitioned by: all of the anchor, as many anchors can start alike, such as with a row of dashes.
+LEAD = ANCHOR
 #: Suffixes that one task sorts, about.
 BUCKET = 60_000
 
@@ -177,8 +177,8 @@ def _repeated(bucket: pd.DataFrame) -> np.ndarray:
 def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Repeated passages of one range of suffixes.
 
-    A range ends between different leading bytes, so no string has an equal in
-    another range, unless its anchor is too common for one range. Such strings
+    A range ends between different anchors, so no string has an equal in another
+    range, unless its anchor is too common for one range. Such strings
     at either end of the range are given out once each with a digest, and with
     their place unless they are known to repeat.
     """
@@ -224,7 +224,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     found = saved(found, "repeated_anchors")
     suffixes = docs.join(found, ["k1", "k2"]).mapInPandas(_cut, "k1 long, k2 long, at int, before short, after short, common boolean, lead binary, part binary")
     buckets = -(-(found.agg(F.sum(F.size("found"))).first()[0] or 0) // BUCKET)
-    # Suffixes of a very common anchor are spread by a hash; all others with the same leading bytes share a range.
+    # Suffixes of a very common anchor are spread by a hash; all others with the same anchor share a range.
     ranges = suffixes.repartitionByRange(max(1, buckets), "lead", F.when(F.col("common"), F.xxhash64("k1", "at")))
     compared = saved(ranges.mapInPandas(_compare, "k1 long, k2 long, at int, until int, digest binary"), "repeats")
     # One row per range and string at most, so a string's rows are no more than the ranges.

@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tabguard.llm import suffix_dedup as dedup
@@ -69,3 +70,10 @@ def test_repeated_rows_columns_and_an_empty_table(spark):
 def test_rows_are_sorted_by_all_columns():
     keys = np.random.default_rng(4).integers(0, 3, (500, 6)).astype(np.uint64)
     assert keys[dedup.multikey_order(keys)].tolist() == sorted(keys.tolist())
+
+
+def test_anchors_that_start_alike_can_part():
+    texts = [b"-" * 30 + f"{i:010}".encode() + b"x" * dedup.LENGTH for i in range(100)] * 2
+    rows = pd.DataFrame({"k1": range(200), "k2": 0, "text": texts, "found": [np.array([0])] * 200})
+    leads = pd.concat(dedup._cut(iter([rows])))["lead"]
+    assert sorted(Counter(leads).values()) == [2] * 100
