@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import heapq
 import os
+from array import array
 from collections.abc import Iterator
 from itertools import count
 
@@ -20,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabguard.llm.word_ids import look_up
+from tabguard.llm.word_ids import join_ids
 from tabguard.sources.tables import read_table
 
 CAPACITY = 2048
@@ -32,43 +33,77 @@ PIECE = 256
 #: How full windows are meant to be. The rest is room for what unevenness stays.
 FILL = 0.993
 #: Characters of text whose tokens are held at once.
-CHUNK_CHARS = 4 << 20
+CHUNK_CHARS = 1 << 20
+#: A worker remembers the ids of at most twice so many words, at about 200 bytes each.
+KNOWN_WORDS = 300_000
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
-#: Ids of words by tokenizer definition; tasks that run in one process after each other share them.
-_KNOWN: dict[int, dict[str, bytes]] = {}
-
-
 class WordTokenizer:
     """Token ids of whole texts for a tokenizer that lower-cases and keeps letters, punctuation and white space apart.
 
-    Each distinct word is tokenised once, then looked up.
+    Each distinct word is tokenised once, then looked up. Of the words not asked
+    for lately, those from before the last ``KNOWN_WORDS`` new ones are forgotten.
     """
 
     def __init__(self, definition: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known = _KNOWN.setdefault(hash(definition), {})
+        self.as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def _ids(self, words: list[str]) -> list[bytes]:
+        if len(self.known) > KNOWN_WORDS:
+            self.known, self.older = {}, self.known
+        known, older = self.known, self.older
+        missing = [w for w in words if w not in known]
+        known.update((w, older[w]) for w in missing if w in older)
+        self._learn([w for w in missing if w not in known])
+        return [known[w] for w in words]
 
     def _learn(self, words: list[str]) -> None:
         """Remember ``words``; a mark after a letter is a token of its own, so the word before it is learnt without it."""
-        split = {}
-        for w in words:
+        known, merge, split, others = self.known, self.tokenizer.model.tokenize, [], set()
+        for word in words:
             # Python lower-cases a capital sigma by its place in the word and a dotted capital I to two characters.
-            low = w if "\u03a3" in w or "\u0130" in w else w.lower()
-            split[w] = (low[:-1], low[-1]) if low[-1:] in (".", ",", "!") and low[-2:-1].isalpha() else (low, "")
-        parts = [p for p in {p for pair in split.values() for p in pair} if p not in self.known]
-        for part, found in zip(parts, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)):
-            self.known[part] = np.array(found.ids, dtype=np.uint32).tobytes()
-        for word, (stem, mark) in split.items():
-            self.known[word] = self.known[stem] + self.known[mark]
+            stem = word if "\u03a3" in word or "\u0130" in word else word.lower()
+            mark = ""
+            # Lower-cased, a dotted capital I ends with a mark of its own, to which the next one is joined.
+            if stem[-1:] in (".", ",", "!") and stem[-2:-1].isalpha() and stem[-2] != "\u0130":
+                stem, mark = stem[:-1], stem[-1]
+            split.append((word, stem, mark))
+            if stem not in known:
+                if stem.isascii() and stem.isalpha():
+                    # Lower-case Latin letters are one word as they stand, so only the merging is left to do.
+                    known[stem] = array("I", [t.id for t in merge(stem)]).tobytes()
+                elif stem.isalpha() and max(stem) < "\u0250" and "\u0130" not in stem:
+                    known[stem] = array("I", [t.id for t in merge(self.as_bytes.pre_tokenize_str(stem)[0][0])]).tobytes()
+                else:
+                    others.add(stem)
+            if mark and mark not in known:
+                others.add(mark)
+        others = list(others)
+        for part, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            known[part] = array("I", found.ids).tobytes()
+        for word, stem, mark in split:
+            known[word] = known[stem] + known[mark] if mark else known[stem]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         words = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.string()), "\n", " "), " ")
-        return look_up(words, self.known, self._learn)
+        return join_ids(words, self._ids)
+
+
+#: Tokenizers by definition; tasks that run in one process after each other share them and the words they know.
+_TOKENIZERS: dict[int, WordTokenizer] = {}
+
+
+def _tokenizer(definition: str) -> WordTokenizer:
+    if hash(definition) not in _TOKENIZERS:
+        _TOKENIZERS[hash(definition)] = WordTokenizer(definition)
+    return _TOKENIZERS[hash(definition)]
 
 
 def balance(sizes: list[int], windows: int) -> list[list[int]]:
@@ -165,7 +200,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACIT
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = WordTokenizer(definition.value)
+        tokenizer = _tokenizer(definition.value)
         packer = _Packer(TaskContext.get().partitionId(), capacity)
         for batch in batches:
             texts, at = batch["text"].tolist(), 0

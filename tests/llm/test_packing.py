@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import subprocess
+import sys
 import zlib
 from collections import defaultdict
 
@@ -41,7 +43,7 @@ def test_documents_are_rebuilt_with_little_padding(spark, data_dir):
 
 
 def test_odd_texts(spark):
-    texts = [None, "", " ", "A", "it's we'LL", "a b c\x1cd\re\tf", "ΟΔΟΣ İx ﬁ", "é É.", "wait... what?! no.5 a.,b", "<|endoftext|> x<|endoftext|>y", "word " * 50000, "!" * 3000, "5. x. é."]
+    texts = [None, "", " ", "A", "it's we'LL", "a b c\x1cd\re\tf", "ΟΔΟΣ İx ﬁ", "YENİ. YENİ! yenİ, İ. İ", "é É.", "wait... what?! no.5 a.,b", "<|endoftext|> x<|endoftext|>y", "word " * 50000, "!" * 3000, "5. x. é."]
     rows = list(enumerate(texts))
     docs = spark.createDataFrame([(*r, 5) for r in rows], "doc_id long, text string, length int")
     check(rows, packing.pack_documents(docs, PATH, 64).collect(), 64)
@@ -61,3 +63,25 @@ def test_windows_are_balanced_and_grow_in_number_when_one_overflows():
     assert abs(sums[0] - sums[1]) <= 2
     groups = packing.fill_windows([6, 6, 6], 9)
     assert len(groups) == 3 and sorted(i for g in groups for i in g) == [0, 1, 2]
+
+
+def test_memory_on_distinct_words():
+    """A worker's memory stays bounded when hardly any word comes twice. It is measured in a process of its own."""
+    program = f"""
+import resource
+from tabguard.llm import packing
+tokenizer = packing.WordTokenizer(open({PATH!r}, encoding="utf-8").read())
+tokenizer.encode(["start"])
+before = resource.getrusage(resource.RUSAGE_SELF).ru_maxrss
+for k in range(40):
+    tokenizer.encode([" ".join(f"w{{k}}x{{i:x}}" for i in range(30_000))])
+print((resource.getrusage(resource.RUSAGE_SELF).ru_maxrss - before) // 1024)
+"""
+    grown = int(subprocess.run([sys.executable, "-c", program], capture_output=True, text=True, check=True).stdout)
+    assert grown < 250
+
+
+def test_table(spark, sf01):
+    found = packing.pack_corpus(spark, sf01)
+    assert found.columns == ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    assert found.select("doc_id").distinct().count() == 1000
