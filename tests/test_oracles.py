@@ -9,7 +9,7 @@ import pytest
 from oracle import diff
 from tabguard.plans import sql as S
 
-MODULES = ("quality", "prepare", "serving", "ingest", "batches", "files", "models", "streams")
+MODULES = ("quality", "prepare", "serving", "ingest", "batches", "files", "models", "streams", "contracts", "trust")
 
 
 def _query(name):
