@@ -16,6 +16,7 @@ from tabguard.functions.columns import col, missing
 from tabguard.operators import drift as D
 from tabguard.operators import profile as P
 from tabguard.operators import validate as V
+from tabguard.operators.batch_reports import batch_reports
 from tabguard.sources import reports as R
 from tabguard.sources.tables import read_table, run_dir
 
@@ -138,24 +139,13 @@ def gate_batch(
 
 
 def revalidate_all_batches(spark: SparkSession, root: str, contract: str = "samples_v2", out_dir: str | None = None) -> DataFrame:
-    """Validate every stored batch again, replacing this contract's reports."""
+    """Validate every stored batch again, replacing this contract's reports and the baselines."""
     s = _samples(spark, root)
     c = _contract(spark, root, contract)
-    summary, findings = validate_batches(spark, s, c)
+    summary, reports, profiles = batch_reports(s, c)
     out = out_dir or run_dir(spark, "revalidate")
-    # Per-batch issue lists and summaries, stored by contract and batch so a
-    # rerun replaces exactly these reports and leaves other contracts alone.
-    issues = findings.groupBy("batch_id").agg(
-        F.array_sort(F.collect_list(F.struct("group", "order", "side", "check", "column_name", "severity", "n_violations"))).alias("issues")
-    )
-    reports = summary.join(issues, "batch_id", "left").withColumn("contract", F.lit(contract))
-    (
-        reports.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("contract", "batch_id")
-        .json(f"{out}/reports")
-    )
-    R.store_profiles(P.batch_profiles(s, "batch_id", P.profile_columns(s)), f"{out}/baselines")
+    R.save_batch_reports(reports, contract, f"{out}/reports")
+    R.store_profiles(profiles, f"{out}/baselines")
     return summary.select("batch_id", "n_rows", "schema_valid", "n_errors", "n_warnings", "has_baseline", "drift_detected", "drift_score")
 
 

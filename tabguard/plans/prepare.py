@@ -98,9 +98,16 @@ def stratified_split(spark: SparkSession, root: str, test_size: float = TEST_SIZ
     return PR.stratified_split(d, TARGET, KEY, test_size, seed).select(KEY, TARGET, "split")
 
 
-def preprocess_samples(spark: SparkSession, root: str) -> DataFrame:
-    """Scaled, stratified rows of the preprocessing stage (lazy form)."""
-    return prepare(spark, distinct_samples(spark, root)).scaled()
+def preprocess_samples(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Run the preprocessing stage and return its saved rows, both splits.
+
+    ``out_dir`` then also holds the scaler, the label map, the feature order and
+    a summary of counts, rows left out and steps.
+    """
+    out = out_dir or run_dir(spark, "preprocess")
+    preprocess_job(spark, distinct_samples(spark, root), out)
+    rows = spark.read.parquet(f"{out}/splits/data")
+    return rows.select(KEY, "split", "label_index", *SPL.read_feature_names(spark, f"{out}/splits"))
 
 
 def fit_scaler(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,9 @@ from tabguard.functions.columns import col
 from tabguard.operators import drift as D
 from tabguard.operators import profile as P
 from tabguard.operators import validate as V
-from tabguard.sources.tables import GROWING_TABLES, SERVICE_TABLES, read_table
+from tabguard.operators.batch_reports import batch_reports
+from tabguard.sources import reports as R
+from tabguard.sources.tables import GROWING_TABLES, SERVICE_TABLES, read_table, run_dir
 
 SPLIT_BATCH = 2026061500
 DEFAULT_CONTRACT = "samples_v1"
@@ -138,10 +140,16 @@ def class_balance(spark: SparkSession, root: str) -> DataFrame:
     return P.class_balance(_samples(spark, root), "target")
 
 
-def batch_profile_history(spark: SparkSession, root: str) -> DataFrame:
-    """Profile of every load batch, the history that drift checks read."""
+def batch_profile_history(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Profile of every load batch, stored as the history that drift checks read.
+
+    A batch that is profiled again replaces its own profile.
+    """
     s = _samples(spark, root)
-    return P.batch_profiles(s, "batch_id", feature_columns(s))
+    profiles = P.batch_profiles(s, "batch_id", feature_columns(s))
+    path = f"{out_dir or run_dir(spark, 'profile_history')}/profiles"
+    R.store_profiles(profiles, path)
+    return spark.read.schema(profiles.schema).parquet(path).select(*profiles.columns)
 
 
 def missing_rate_by_batch(spark: SparkSession, root: str, contract: str = DEFAULT_CONTRACT) -> DataFrame:
@@ -170,8 +178,15 @@ def check_ranges(spark: SparkSession, root: str, contract: str = DEFAULT_CONTRAC
     return V.check_ranges(_samples(spark, root), _contract(spark, root, contract))
 
 
-def validation_report(spark: SparkSession, root: str, contract: str = DEFAULT_CONTRACT) -> DataFrame:
-    return V.validation_report(spark, _samples(spark, root), _contract(spark, root, contract))
+def validation_report(spark: SparkSession, root: str, contract: str = DEFAULT_CONTRACT, out_dir: str | None = None) -> DataFrame:
+    """All findings on samples; the nested report, with statistics, is saved as JSON.
+
+    The table as a whole has no baseline, so that report has no drift analysis.
+    """
+    s, c = _samples(spark, root), _contract(spark, root, contract)
+    _, report, _ = batch_reports(s.withColumn("batch_id", F.lit(0).cast("long")), c)
+    R.write_report(report.drop("batch_id", "drift_analysis"), f"{out_dir or run_dir(spark, 'validation_report')}/{contract}")
+    return V.validation_report(spark, s, c)
 
 
 def check_missing_rate(spark: SparkSession, root: str, contract: str = DEFAULT_CONTRACT) -> DataFrame:

@@ -10,7 +10,7 @@ from tabguard.functions.columns import utc_date
 from tabguard.operators import evaluate as EV
 from tabguard.operators import score as SC
 from tabguard.operators import serving as SV
-from tabguard.sources.tables import read_table
+from tabguard.sources.tables import read_table, run_dir
 
 PRODUCTION_MODEL = 103
 WIDTH = 20
@@ -110,9 +110,12 @@ def classification_report(spark: SparkSession, root: str, model_id: int = PRODUC
     return EV.classification_report(confusion_matrix(spark, root, model_id))
 
 
-def evaluate_metrics(spark: SparkSession, root: str, model_id: int = PRODUCTION_MODEL) -> DataFrame:
-    head = EV.headline_metrics(confusion_matrix(spark, root, model_id))
-    return head.select(F.lit(model_id).cast("long").alias("model_id"), "*")
+def evaluate_metrics(spark: SparkSession, root: str, model_id: int = PRODUCTION_MODEL, out_dir: str | None = None) -> DataFrame:
+    """Headline metrics of a model, saved as a JSON report and read back from it."""
+    head = EV.headline_metrics(confusion_matrix(spark, root, model_id)).select(F.lit(model_id).cast("long").alias("model_id"), "*")
+    path = f"{out_dir or run_dir(spark, 'metrics')}/model_id={model_id}"
+    head.coalesce(1).write.mode("overwrite").json(path)
+    return spark.read.schema(head.schema).json(path)
 
 
 def compare_model_versions(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,9 @@ never fails the file, then typed with ``try_cast``.
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,12 +57,26 @@ def _is_whole(c) -> F.Column:
     return c.isNull() | c.rlike(r"^[+-]?[0-9]+$")
 
 
+def _read_text(spark: SparkSession, path: str) -> DataFrame:
+    """All columns as text. Files whose headers differ are read apart and united by column name."""
+    lines = spark.read.text(path).select("value", F.monotonically_increasing_id().alias("at"), "_metadata.file_path", "_metadata.file_block_start")
+    # Within a task, lines have rising numbers, so the first of a file's first block is its header.
+    headers = lines.where("file_block_start = 0").groupBy("file_path").agg(F.min_by("value", "at").alias("header"))
+    files: dict[str, list[str]] = {}
+    for r in headers.orderBy("file_path").collect():
+        files.setdefault(r.header, []).append(unquote(r.file_path))
+    if len(files) < 2:
+        return spark.read.options(**TEXT, multiLine=True).csv(path)
+    parts = [spark.read.options(**TEXT, multiLine=True).csv(same) for same in files.values()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a header CSV with missing tokens and type inference, binding by name.
 
     Raises on a missing path, an empty file or a file without columns.
     """
-    raw = spark.read.options(**TEXT, multiLine=True).csv(path)
+    raw = _read_text(spark, path)
     names = raw.columns
     if not names:
         raise ValueError(f"{path} is empty or holds no columns")

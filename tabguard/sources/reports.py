@@ -58,16 +58,26 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(REPORT_SCHEMA).json(path)
 
 
+def save_batch_reports(reports: DataFrame, contract: str, path: str) -> None:
+    """One JSON report for each ``batch_id``; those of other batches and contracts stay."""
+    writer = reports.withColumn("contract", F.lit(contract)).repartition("batch_id").write.mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").option("ignoreNullFields", False).partitionBy("contract", "batch_id").json(path)
+
+
+def read_batch_reports(spark: SparkSession, path: str) -> DataFrame:
+    """All saved reports with their ``contract`` and ``batch_id``."""
+    return spark.read.schema(T.StructType([*REPORT_SCHEMA.fields, T.StructField("contract", T.StringType()), T.StructField("batch_id", T.LongType())])).json(path)
+
+
+def stats_of_row() -> F.Column:
+    """A profile row as {count, mean, std, min, 25%, 50%, 75%, max}."""
+    columns = zip(STAT_KEYS, ("count", "mean", "std", "min", "p25", "p50", "p75", "max"))
+    return F.create_map(*[x for k, c in columns for x in (F.lit(k), F.col(c).cast("double"))])
+
+
 def stats_map(profile: DataFrame) -> DataFrame:
     """One row holding ``numeric_stats``: column -> {count, mean, std, min, 25%, 50%, 75%, max}."""
-    inner = F.create_map(
-        *[
-            x
-            for k, c in zip(STAT_KEYS, ("count", "mean", "std", "min", "p25", "p50", "p75", "max"))
-            for x in (F.lit(k), F.col(c).cast("double"))
-        ]
-    )
-    return profile.agg(F.map_from_entries(F.collect_list(F.struct("column_name", inner))).alias("numeric_stats"))
+    return profile.agg(F.map_from_entries(F.collect_list(F.struct("column_name", stats_of_row()))).alias("numeric_stats"))
 
 
 def profile_from_stats(report: DataFrame) -> DataFrame:

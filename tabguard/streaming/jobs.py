@@ -21,10 +21,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tabguard.functions.columns import utc_date
 from tabguard.operators import drift as D
 from tabguard.operators import ingest as IN
-from tabguard.operators import profile as P
 from tabguard.operators import score as SC
 from tabguard.operators import serving as SV
 from tabguard.operators import validate as V
+from tabguard.operators.batch_reports import batch_reports
 from tabguard.sources import reports as R
 
 
@@ -36,7 +36,8 @@ def read_stream(spark: SparkSession, path: str, schema, max_files: int | None =
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if path.endswith(".parquet"):
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if target.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(target).isFile():
         folder, _, name = path.rpartition("/")
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
@@ -206,7 +207,7 @@ def stream_validate_batches(spark: SparkSession, samples_path: str, schema, cont
 
     Arriving rows land per micro-batch (overwritten on replay); completed
     batches are validated against the nearest earlier batch and their
-    summaries and profiles stored by batch id, replacing any earlier result.
+    reports, profiles and summaries stored by batch id, replacing any earlier result.
     """
 
     def sink(batch: DataFrame, epoch: int) -> None:
@@ -234,7 +235,9 @@ def validate_completed(spark: SparkSession, landed: DataFrame, contract: V.Contr
     first = ids.index(todo[0])
     window = ids[max(0, first - 1):]
     rows = landed.where(F.col("batch_id").isin(window))
-    summary, _ = V.batch_validation(spark, rows, contract, P.profile_columns(rows), "batch_id")
-    IN.overwrite_partitions(summary.where(F.col("batch_id").isin(todo)), f"{out}/summaries", "batch_id")
-    profiles = P.batch_profiles(rows.where(F.col("batch_id").isin(todo)), "batch_id", P.profile_columns(rows))
-    R.store_profiles(profiles, f"{out}/baselines")
+    summary, reports, profiles = batch_reports(rows, contract)
+    pending = F.col("batch_id").isin(todo)
+    R.save_batch_reports(reports.where(pending), contract.name, f"{out}/reports")
+    R.store_profiles(profiles.where(pending), f"{out}/baselines")
+    # Written last: a batch counts as done once its report and profile are there.
+    IN.overwrite_partitions(summary.where(pending), f"{out}/summaries", "batch_id")
