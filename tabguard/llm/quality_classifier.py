@@ -3,7 +3,8 @@
 A document is its counts of hashed three-byte terms, weighted by how rare they
 are and projected onto the main directions of the labelled documents (latent
 semantic analysis). Its nearest labelled documents by cosine vote for their
-labels with their similarity.
+labels with their similarity. A labelled document is no neighbour of its own, so
+its label takes no part in its score.
 """
 
 from __future__ import annotations
@@ -66,27 +67,32 @@ class NeighbourVote:
     axes: np.ndarray
     vectors: np.ndarray
     labels: np.ndarray
+    places: dict[int, list[int]]
 
     @classmethod
-    def fit(cls, counts: np.ndarray, labels: np.ndarray) -> NeighbourVote:
+    def fit(cls, counts: np.ndarray, labels: np.ndarray, doc_ids: list[int]) -> NeighbourVote:
+        places: dict[int, list[int]] = {}
+        for i, doc_id in enumerate(doc_ids):
+            places.setdefault(doc_id, []).append(i)
         weights = np.log((1 + len(counts)) / (1 + (counts[:, :-1] > 0).sum(axis=0))).astype(np.float32) + 1
         rows = _weighted(counts, weights)
         _, axes = np.linalg.eigh(rows.T @ rows)
         axes = np.ascontiguousarray(axes[:, ::-1][:, :DIRECTIONS])
-        return cls(weights, axes, _unit(rows @ axes), labels.astype(np.float32))
+        return cls(weights, axes, _unit(rows @ axes), labels.astype(np.float32), places)
 
-    def score(self, texts: list[str]) -> np.ndarray:
-        """Between 0 and 1; texts like no labelled one get the labels' mean."""
+    def score(self, texts: list[str], doc_ids: list[int | None]) -> np.ndarray:
+        """Between 0 and 1; texts like no labelled one get 0.5."""
         scores = []
         for at in range(0, len(texts), BLOCK):
             found = _unit(_weighted(term_counts(texts[at : at + BLOCK]), self.weights) @ self.axes)
             cosine = np.maximum(found @ self.vectors.T, 0)
+            for row, doc_id in zip(cosine, doc_ids[at : at + BLOCK]):
+                row[self.places.get(doc_id, [])] = 0
             k = min(NEIGHBOURS, cosine.shape[1])
             near = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
             vote = np.take_along_axis(cosine, near, axis=1).astype(np.float64) ** SHARPNESS
             total = vote.sum(axis=1)
-            mean = float(self.labels.mean())
-            scores.append(np.where(total > 1e-12, (vote * self.labels[near]).sum(axis=1) / np.maximum(total, 1e-12), mean))
+            scores.append(np.where(total > 1e-12, (vote * self.labels[near]).sum(axis=1) / np.maximum(total, 1e-12), 0.5))
         return np.clip(np.concatenate(scores), 0, 1) if scores else np.empty(0)
 
 
@@ -105,13 +111,16 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Neighbour
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"quality": batch["quality"], "terms": [row.tobytes() for row in term_counts(batch["text"].tolist())]})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "quality": batch["quality"], "terms": [row.tobytes() for row in term_counts(batch["text"].tolist())]})
 
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", "text").mapInPandas(count, "quality double, terms binary").toPandas()
+    rows = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", "text").mapInPandas(count, "doc_id long, quality double, terms binary").toPandas()
     if rows.empty:
         return None
-    return NeighbourVote.fit(np.stack([np.frombuffer(t, dtype=np.float32) for t in rows["terms"]]), rows["quality"].to_numpy())
+    # In one order, so that equally near neighbours are picked alike in every run.
+    rows = rows.sort_values(["doc_id", "terms"])
+    terms = np.stack([np.frombuffer(t, dtype=np.float32) for t in rows["terms"]])
+    return NeighbourVote.fit(terms, rows["quality"].to_numpy(), rows["doc_id"].tolist())
 
 
 def score_documents(docs: DataFrame, model: NeighbourVote | None, name: str = "score") -> DataFrame:
@@ -124,7 +133,8 @@ def score_documents(docs: DataFrame, model: NeighbourVote | None, name: str = "s
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [t or "" for t in batch.column(batch.schema.get_field_index("text")).to_pylist()]
-            scores = shared.value.score(texts) if shared.value else np.full(len(texts), 0.5)
+            doc_ids = batch.column(batch.schema.get_field_index("doc_id")).to_pylist()
+            scores = shared.value.score(texts, doc_ids) if shared.value else np.full(len(texts), 0.5)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], names=[*batch.schema.names, name])
 
     return docs.mapInArrow(score, StructType([*docs.schema.fields, StructField(name, DoubleType())]))

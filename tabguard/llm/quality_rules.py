@@ -61,11 +61,13 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         (F.octet_length("body") - F.octet_length(F.regexp_replace("body", SYMBOLS, ""))).cast("long").alias("n_symbols"),
         F.filter(F.split("body", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("lines"),
         # Smallest power of two above every position.
-        F.expr("shiftleft(1L, length(bin(size(words))))").alias("step"),
+        F.expr("length(bin(size(words)))").alias("bits"),
     )
     kept = ["row", "n_words", "word_chars", "n_symbols"]
-    rows = rows.select(
+    rows = rows.withColumn("step", F.expr("shiftleft(1L, bits)")).select(
         *kept,
+        "words",
+        "bits",
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         "step",
         F.expr(
@@ -75,15 +77,18 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         ).alias("windows"),
     )
     kept.append("n_dup_lines")
+    equal = """filter(windows, (v, k) -> ((v ^ get(windows, k + 1)) & -step) <=> 0L
+                                        OR ((v ^ get(windows, k - 1)) & -step) <=> 0L)"""
+    # The upper bits may agree by chance in a long text. What they leave is sorted again by the lower bits.
     rows = rows.select(
         *kept,
+        "step",
         F.expr(
-            """sort_array(transform(
-                 filter(windows, (v, k) -> ((v ^ get(windows, k + 1)) & -step) <=> 0L
-                                        OR ((v ^ get(windows, k - 1)) & -step) <=> 0L),
-                 v -> v & (step - 1)))"""
-        ).alias("spots"),
+            f"""sort_array(transform(transform({equal}, v -> int(v & (step - 1))),
+                  i -> shiftleft(xxhash64(get(words, i), get(words, i + 1), get(words, i + 2)), bits) | i))"""
+        ).alias("windows"),
     )
+    rows = rows.select(*kept, F.expr(f"sort_array(transform({equal}, v -> v & (step - 1)))").alias("spots"))
     # Always true, but unlike other conditions not the same each time it is asked. So a filter on
     # the measures stays above them, and does not compute each array anew for every use of it.
     once = F.monotonically_increasing_id() >= 0

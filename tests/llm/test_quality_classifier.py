@@ -32,3 +32,12 @@ def test_odd_rows_and_clashing_columns(spark):
     assert {i for i in ids if i is not None and i < 60} == set(range(1, 60, 2)) and ids.count(62) == 2
     assert quality.keep_good_documents(docs.limit(0), labels).count() == 0
     assert quality.keep_good_documents(docs, labels.limit(0)).count() == len(rows)
+
+
+def test_own_label_never_votes(spark):
+    """Made-up texts; turning one label over leaves the score of its document as it was."""
+    texts = [f"{'plain words about rivers' if i % 2 else 'xx 77 zz qq'} number {i} " * 3 for i in range(40)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    own = next(i for i in range(40) if zlib.crc32(str(i).encode()) % 5)
+    score = lambda turned: quality.train(docs, spark.createDataFrame([(i, int(i % 2 != (i == turned))) for i in range(40)], "doc_id long, quality int")).score([texts[own]], [own])[0]
+    assert score(None) == score(own)

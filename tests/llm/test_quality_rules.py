@@ -72,3 +72,9 @@ def test_query_keeps_one_row_per_document(spark, sf01):
     result = rules.judge_documents(spark, sf01)
     assert result.count() == read_table(spark, sf01, "documents").count()
     assert result.where(F.col("kept") & F.col("base_failed")).isEmpty()
+
+
+def test_no_chance_repeats_in_a_very_long_text(spark):
+    """Four million distinct words: every window of three is new."""
+    words = spark.range(1).select(F.lit(1).alias("doc_id"), F.array_join(F.transform(F.sequence(F.lit(1), F.lit(4_000_000)), lambda i: i.cast("string")), " ").alias("text"))
+    assert rules.measure(words).select("n_words", "n_repeat_words").first() == (4_000_000, 0)
