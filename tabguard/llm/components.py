@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabguard.llm.storage import saved
+from tabguard.llm.storage import release, saved
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -36,4 +36,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if now == before or not now[0]:
             return edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
         before = now
-        edges = saved(_small_star(_large_star(edges)), "edges")
+        last, edges = edges, saved(_small_star(_large_star(edges)), "edges")
+        release(last)

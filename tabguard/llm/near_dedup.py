@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tabguard.llm.components import connected_components
 from tabguard.llm.shingles import mix, shingle_set
-from tabguard.llm.storage import saved
+from tabguard.llm.storage import possible_matches, release, saved
 from tabguard.sources.tables import read_table
 
 WORDS = 5
@@ -34,7 +34,7 @@ BANDS, ROWS = 32, 4
 #: Linked sets differ in at most ``ONE / BOTH`` of the sum of their sizes.
 ONE, BOTH = 100 - SIMILARITY, 100 + SIMILARITY
 
-_SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, sketch array<long>"
+_SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
 _COMPARED = "a long, b long, linked boolean, size long, near long, far long, apart array<long>"
 
 
@@ -56,6 +56,14 @@ def sketch(values: np.ndarray, size: int = BANDS * ROWS) -> np.ndarray:
     return out
 
 
+def _bands(coordinates: np.ndarray) -> np.ndarray:
+    """One hash for the coordinates of each band and the band's number, which is all that candidates are found by."""
+    bands = np.arange(BANDS, dtype=np.uint64)
+    for column in coordinates.reshape(BANDS, ROWS).T:
+        bands = mix(bands) ^ column
+    return mix(bands)
+
+
 def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
@@ -63,10 +71,10 @@ def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             found = shingle_set(text, WORDS)
             if len(found):
                 whole = (found.sum(dtype=np.uint64), mix(found ^ np.uint64(0xA5A5A5A5A5A5A5A5)).sum(dtype=np.uint64))
-                rows.append((doc_id, len(found), *(int(x.view(np.int64)) for x in whole), sketch(found).view(np.int64)))
+                rows.append((doc_id, len(found), *(int(x.view(np.int64)) for x in whole), _bands(sketch(found)).view(np.int64)))
             else:
                 rows.append((doc_id, 0, None, None, None))
-        yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_a", "set_b", "sketch"])
+        yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_a", "set_b", "bands"])
 
 
 def _compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -145,25 +153,29 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     sketches = saved(rows.mapInPandas(_sketches, _SKETCH), "sketches")
 
     named = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
-    # One row for each distinct set. Equal sets have equal sketches.
-    sets = saved(named.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("id"), F.any_value("sketch").alias("sketch")), "distinct_sets")
+    # One row for each distinct set. Equal sets have equal bands.
+    sets = saved(named.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("id"), F.any_value("bands").alias("bands")), "distinct_sets")
 
-    bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda k: F.xxhash64(k, F.slice("sketch", k * ROWS + 1, ROWS)))
-    members = sets.select("id", F.explode(bands).alias("band"))
+    members = sets.select("id", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    members = saved(members.join(shared, "band").select("band", "id", "n"), "band_members")
-    members = saved(_with_centre(members), "band_centres")
+    in_bands = saved(members.join(shared, "band").select("band", "id", "n"), "band_members")
+    members = saved(_with_centre(in_bands), "band_centres")
+    release(in_bands)
 
     # The texts of candidates, by the id that stands for their set.
-    wanted = members.select("id").distinct()
-    texts = saved(rows.withColumnRenamed("doc_id", "id").join(wanted, "id").dropDuplicates(["id"]), "candidate_texts")
+    wanted = saved(members.select("id").distinct(), "candidates")
+    near = possible_matches(rows.withColumnRenamed("doc_id", "id"), wanted, "id")
+    texts = saved(near.join(wanted, "id").dropDuplicates(["id"]), "candidate_texts")
 
     star = members.where("id <> centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct()
     star = saved(_compare(star, texts), "star_pairs")
+    release(members, wanted)
     groups = connected_components(star.where("linked"))
     grouped = star.join(groups.withColumnRenamed("id", "b"), "b", "left").withColumn("group", F.coalesce("component", "b"))
-    across = saved(_compare(_across(grouped), texts).select("a", "b", "linked"), "cross_pairs").where("linked")
-    groups = connected_components(groups.toDF("a", "b").unionByName(across.select("a", "b")))
+    across = saved(_compare(_across(grouped), texts).select("a", "b", "linked"), "cross_pairs")
+    release(star, texts)
+    links = across.where("linked").select("a", "b")
+    groups = connected_components(groups.toDF("a", "b").unionByName(links))
 
     by_set = sets.join(groups, "id", "left").select("set_a", "set_b", F.coalesce("component", "id").alias("component_id"))
     found = named.join(by_set, ["set_a", "set_b"]).select("doc_id", "n_shingles", "component_id")
