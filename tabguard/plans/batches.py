@@ -118,6 +118,18 @@ def validate_batch(spark: SparkSession, root: str, batch_id: int | None = None,
     return summary.select("batch_id", "n_rows", "schema_valid", "n_errors", "n_warnings", "has_baseline", "drift_detected", "drift_score")
 
 
+def validate_batch_at(
+    spark: SparkSession, root: str, batch_id: int = 2026061500, contract: str = DEFAULT_CONTRACT, out_dir: str | None = None
+) -> DataFrame:
+    """Validate a named batch again, whatever has arrived since, and replace its report and profile."""
+    s = _samples(spark, root)
+    if s.where(F.col("batch_id") == batch_id).isEmpty():
+        raise ValueError(f"there is no batch {batch_id}")
+    out = out_dir or run_dir(spark, "validate_batch")
+    summary = validate_batch_job(spark, s, read_table(spark, root, "schema_rules"), batch_id, out, contract)
+    return summary.select("batch_id", "n_rows", "schema_valid", "n_errors", "n_warnings", "has_baseline", "drift_detected", "drift_score")
+
+
 def gate_batch(
     spark: SparkSession, root: str, batch_id: int | None = None, contract: str = DEFAULT_CONTRACT, fail_on: str = "error"
 ) -> DataFrame:

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabguard.operators import batch_checks as BC
+from tabguard.operators import contract_rules as CR
 from tabguard.operators import profile as P
+from tabguard.operators.validate import Contract
 from tabguard.sources.tables import read_table, run_dir
 
 CHECKS = "array<struct<rule_id:bigint,check_name:string,n_findings:bigint,passed:boolean>>"
@@ -50,3 +52,36 @@ def psi_by_batch(spark: SparkSession, root: str, threshold: float = 0.1) -> Data
     """How far each batch's values moved from those of the batch before, per column."""
     samples = read_table(spark, root, "samples")
     return BC.psi_by_batch(samples, P.profile_columns(samples), threshold)
+
+
+def split_by_contract(samples: DataFrame, contract: Contract, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Clean and quarantined rows, each once, written below ``out_dir`` in place of an earlier run's.
+
+    Copies are equal, so the rules come first and only rows of one kind are
+    compared with each other. Quarantined rows get ``violations``.
+    """
+    judged = samples.withColumn("violations", CR.violations(samples, contract))
+    clean = judged.where(F.size("violations") == 0).drop("violations")
+    parts = {"clean": clean, "quarantined": judged.where(F.size("violations") > 0)}
+    for name, rows in parts.items():
+        rows.dropDuplicates(["row_id"]).write.mode("overwrite").parquet(f"{out_dir}/{name}")
+    read = lambda name: samples.sparkSession.read.schema(parts[name].schema).parquet(f"{out_dir}/{name}")
+    return read("clean"), read("quarantined")
+
+
+def quarantine_samples(spark: SparkSession, root: str, contract: str = "samples_v2", out_dir: str | None = None) -> DataFrame:
+    """Samples that break a contract, with the rules that each one breaks."""
+    rules = Contract.from_rules(read_table(spark, root, "schema_rules"), contract)
+    _, quarantined = split_by_contract(read_table(spark, root, "samples"), rules, out_dir or run_dir(spark, "quarantine"))
+    return quarantined.select("row_id", "batch_id", "violations")
+
+
+def infer_contract(
+    spark: SparkSession, root: str, before: int = 2026061500, k: float = 3.0, name: str = "inferred", out_dir: str | None = None
+) -> DataFrame:
+    """Derive contract ``name`` from the batches before ``before`` and save it as rules that validation can load."""
+    history = read_table(spark, root, "samples").where(F.col("batch_id") < before)
+    features = [c for c in P.profile_columns(history) if c != "target"]
+    path = f"{out_dir or run_dir(spark, 'contracts')}/{name}"
+    CR.inferred_rules(history, name, features, ["target"], k).coalesce(1).write.mode("overwrite").parquet(path)
+    return spark.read.schema(CR.RULES).parquet(path).select("column_name", "expected_dtype", "required", "min_value", "max_value")

@@ -7,11 +7,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabguard.functions.columns import cleaned, drift_score, drifted
+from tabguard.functions.columns import cleaned, drift_score, drifted, to_long_form
 from tabguard.operators import evaluate as EV
 from tabguard.operators import score as SC
+from tabguard.operators.quantiles import QUARTILES, exact_quantiles
 from tabguard.plans.serving import PRODUCTION_MODEL, WIDTH, score_requests
-from tabguard.sources.tables import read_table
+from tabguard.sources.tables import read_table, stored
 
 LEVELS = 10
 MICROS_PER_DAY = 86_400_000_000
@@ -114,6 +115,50 @@ def feature_importance(spark: SparkSession, root: str, model_id: int = PRODUCTIO
     )
 
 
+def weak_slices(rows: DataFrame, features: list[str]) -> DataFrame:
+    """Error rates of all combinations of two features' quarters; from the ``features`` and ``wrong``.
+
+    A slice is weak if it is wrong more often than all rows by over four
+    standard errors. Each row counts in one slice of every pair of features. A
+    slice is a number until it is counted, so that partial counts stay small.
+    """
+    bounds = {r.column_name: (r.p25, r.p50, r.p75) for r in exact_quantiles(to_long_form(rows, features), [], QUARTILES).collect()}
+    if not bounds:
+        bounds = {f: (0.0, 0.0, 0.0) for f in features}
+    n, bins = len(features), len(QUARTILES) + 1
+    quarter = lambda f: reduce(lambda a, b: a + b, [(F.col(f) > q).cast("int") for q in bounds[f]]).alias(f)
+    cut = rows.select("wrong", *[quarter(f) for f in features])
+    slices = [((i * n + j) * bins + F.col(features[i])) * bins + F.col(features[j]) for i in range(n) for j in range(i + 1, n)]
+    counted = cut.select("wrong", F.explode(F.array(*slices)).alias("slice")).groupBy("slice").agg(F.count("*").alias("n_rows"), F.count_if("wrong").alias("n_wrong"))
+    part = lambda below, size: F.floor(F.col("slice") / below).cast("int") % size
+    # The slices of a pair hold all rows, so their sum is the whole input's.
+    pair = Window.partitionBy(part(bins * bins, n * n))
+    overall = F.sum("n_wrong").over(pair) / F.sum("n_rows").over(pair)
+    names = F.array(*[F.lit(f) for f in features])
+    rated = counted.withColumns({"error_rate": F.col("n_wrong") / F.col("n_rows"), "overall": overall})
+    return rated.select(
+        F.get(names, part(bins * bins * n, n)).alias("feature_a"),
+        (part(bins, bins) + 1).alias("bin_a"),
+        F.get(names, part(bins * bins, n)).alias("feature_b"),
+        (part(1, bins) + 1).alias("bin_b"),
+        "n_rows",
+        "n_wrong",
+        "error_rate",
+        (F.col("error_rate") - F.col("overall") > 4 * F.sqrt(F.col("overall") * (1 - F.col("overall")) / F.col("n_rows"))).alias("weak"),
+    )
+
+
+def find_weak_slices(spark: SparkSession, root: str, model_id: int = PRODUCTION_MODEL) -> DataFrame:
+    """Where in the space of features a model is wrong far more often than elsewhere."""
+    params = SC.scoring_params(read_table(spark, root, "models"), read_table(spark, root, "model_weights"))
+    requests = read_table(spark, root, "requests").dropDuplicates(["request_id"]).withColumn("model_id", F.lit(model_id).cast("long"))
+    scored = SC.score_with_params(requests, params, check_registry=False).where(F.col("error").isNull()).join(_latest(spark, root), "request_id")
+    features = [f"feature_{i}" for i in range(WIDTH)]
+    wide = scored.select((F.col("prediction") != F.col("actual")).alias("wrong"), *[F.get("features", F.lit(i)).alias(f) for i, f in enumerate(features)])
+    # Read once for the quartiles' brackets, once for their ranks and once for the counts.
+    return weak_slices(stored(wide, "scored_requests"), features)
+
+
 def staleness(samples: DataFrame, models: DataFrame, as_of=None, threshold: float = 0.1) -> DataFrame:
     """For each model, its age in days and the drift of the samples that arrived since its training.
 
