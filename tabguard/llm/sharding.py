@@ -14,8 +14,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabguard.llm.storage import lookup, saved
-from tabguard.sources.tables import read_table
+from tabguard.llm.storage import lookup, release, saved
+from tabguard.sources.tables import read_table, run_dir
 
 SHARD_BYTES = 64 << 20
 #: Bits that one pass over the rows looks ahead below the expected depth.
@@ -27,10 +27,9 @@ def _bits(hashed: Column) -> Column:
     return F.lpad(F.bin(hashed), 64, "0")
 
 
-def addresses(rows: DataFrame, key: str, size: Column) -> DataFrame:
-    """``key``, ``n_bytes`` and ``address`` of every row. A null key is a key like any other."""
-    place = F.monotonically_increasing_id()
-    return rows.select(F.col(key), size.cast("long").alias("n_bytes"), F.concat(_bits(F.xxhash64(key)), _bits(F.xxhash64(place))).alias("address"))
+def address(key: str) -> Column:
+    """The address of a row. A null key is a key like any other."""
+    return F.concat(_bits(F.xxhash64(key)), _bits(F.xxhash64(F.monotonically_increasing_id())))
 
 
 def directory(rows: DataFrame, max_bytes: int) -> DataFrame:
@@ -67,26 +66,54 @@ def directory(rows: DataFrame, max_bytes: int) -> DataFrame:
         above, depth = depth + 1, min(ADDRESS_BITS, depth + 2 * LOOK_AHEAD)
 
 
-def assign_shards(rows: DataFrame, key: str, size: Column, max_bytes: int = SHARD_BYTES) -> DataFrame:
-    """One row for each of ``rows``: ``key``, ``n_bytes``, ``shard``, ``shard_bytes``, ``shard_rows``.
-
-    ``shard`` is the address prefix as a string of bits, empty if all rows fit
-    one shard. Repeated rows and keys are spread like others where they must be.
-    """
-    placed = saved(addresses(rows, key, size), "row_addresses")
+def _with_shards(placed: DataFrame, max_bytes: int) -> DataFrame:
+    """Rows with an ``address`` and ``n_bytes``, and the ``shard``, ``shard_bytes`` and ``shard_rows`` of each."""
     found = directory(placed, max_bytes)
     lengths = sorted(r[0] for r in found.select(F.length("cell")).distinct().collect())
     out = None
     for bits in lengths:
         part = found.where(F.length("cell") == bits)
-        joined = placed.join(lookup(part), F.substring("address", 1, bits) == F.col("cell"))
+        joined = placed.join(lookup(part), F.substring("address", 1, bits) == F.col("cell")).drop("cell")
         out = joined if out is None else out.unionByName(joined)
     if out is None:
         out = placed.withColumns({"shard": F.lit(""), "shard_bytes": F.lit(0).cast("long"), "shard_rows": F.lit(0).cast("long")})
-    return out.select(key, "n_bytes", "shard", "shard_bytes", "shard_rows")
+    return out
+
+
+def assign_shards(rows: DataFrame, key: str, size: Column, max_bytes: int = SHARD_BYTES) -> DataFrame:
+    """One row for each of ``rows``: ``key``, ``n_bytes``, ``shard``, ``shard_bytes``, ``shard_rows``.
+
+    ``shard`` is the address prefix as a string of bits, empty if all rows fit
+    one shard. Repeated rows and keys are spread like others where they must be.
+    """
+    placed = saved(rows.select(F.col(key), size.cast("long").alias("n_bytes"), address(key).alias("address")), "row_addresses")
+    return _with_shards(placed, max_bytes).select(key, "n_bytes", "shard", "shard_bytes", "shard_rows")
+
+
+def write_shards(rows: DataFrame, key: str, size: Column, path: str, max_bytes: int = SHARD_BYTES) -> DataFrame:
+    """Write whole ``rows`` into the new folder ``path``, one folder per shard, and read them back.
+
+    The result has all columns of ``rows`` and ``shard``, as in
+    :func:`assign_shards`; an input column of that name is kept, and the new one
+    gets underscores at its end. A null size counts as no bytes.
+    """
+    name = "shard"
+    while name in (c.lower() for c in rows.columns):
+        name += "_"
+    # Addresses depend on the rows' places, so rows and addresses are stored together.
+    placed = saved(rows.select(F.struct("*").alias("row"), F.coalesce(size, F.lit(0)).cast("long").alias("n_bytes"), address(key).alias("address")), "addressed_rows")
+    shards = _with_shards(placed, max_bytes).select("row.*", F.col("shard").alias(name))
+    shards.repartition(name).write.partitionBy(name).parquet(path)
+    release(placed)
+    # With the schema given, a shard's bits are not taken for a number.
+    written = rows.sparkSession.read.schema(shards.schema).parquet(path)
+    return written.withColumn(name, F.coalesce(name, F.lit("")))
 
 
 def shard_documents(spark: SparkSession, root: str) -> DataFrame:
-    """The shard of every document, by its id and the bytes of its text (null: none)."""
-    docs = read_table(spark, root, "documents").select("doc_id", "text")
-    return assign_shards(docs, "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)))
+    """Write all documents in shards; the shard of each, as read back, with its bytes of text (null: none)."""
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    written = write_shards(read_table(spark, root, "documents"), "doc_id", n_bytes, run_dir(spark, "shards"))
+    rows = written.select("doc_id", n_bytes.alias("n_bytes"), "shard")
+    sizes = rows.groupBy("shard").agg(F.sum("n_bytes").alias("shard_bytes"), F.count("*").alias("shard_rows"))
+    return rows.join(sizes, "shard").select("doc_id", "n_bytes", "shard", "shard_bytes", "shard_rows")

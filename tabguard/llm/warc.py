@@ -1,6 +1,6 @@
 """Web archives of zstandard frames that share a dictionary.
 
-Every archive starts with a skippable frame that holds a dictionary made from
+Archives are of bounded size. Each starts with a skippable frame that holds a dictionary made from
 the archive's own first records. Then comes one frame per record, so a record
 can be read alone, and small pages still compress well. Of pages with equal
 payloads only one is stored, the others refer to it.
@@ -26,14 +26,14 @@ from tabguard.sources.tables import read_table, run_dir
 
 #: Magic number of the skippable frame that holds a dictionary, in the convention for .warc.zst files.
 DICTIONARY_FRAME = 0x184D2A5D
-#: An empty skippable frame. The text writer puts it after every record, where readers ignore it.
+#: An empty skippable frame. The text writer puts it after every batch, where readers ignore it.
 EMPTY_FRAME = "P*M\x18\0\0\0\0"
 DICTIONARY_BYTES = 64 << 10
 #: Bytes of records, and of each record, that a dictionary is made from.
 SAMPLE_BYTES, SAMPLE_RECORD_BYTES = 2 << 20, 32 << 10
 LEVEL = 3
-#: Compressed bytes handed to the writer at once, about.
-BATCH_BYTES = 4 << 20
+#: Compressed bytes handed to the writer at once, about, and how many times that an archive holds.
+BATCH_BYTES, ARCHIVE_BATCHES = 4 << 20, 16
 
 FOUND = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
 
@@ -72,30 +72,44 @@ def _dictionary(records: list[bytes]) -> zstandard.ZstdCompressionDict:
         return zstandard.ZstdCompressionDict(b"".join(samples)[:DICTIONARY_BYTES], dict_type=zstandard.DICT_TYPE_RAWCONTENT)
 
 
-def _frames(date: str):
-    """Records of a task as frames, the dictionary's first."""
-
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        records = (_record(*row, date) for b in batches for row in zip(b["page_id"], b["url"], b["payload"], b["refers_to"]))
-        first, size = [], 0
-        for record in records:
-            first.append(record)
-            size += min(len(record), SAMPLE_RECORD_BYTES)
-            if size >= SAMPLE_BYTES:
-                break
-        if not first:
-            return
-        shared = _dictionary(first)
-        content = shared.as_bytes()
-        compressor = zstandard.ZstdCompressor(level=LEVEL, dict_data=shared, write_checksum=True)
-        frames, size = [struct.pack("<II", DICTIONARY_FRAME, len(content)) + content], 0
-        for record in chain(first, records):
-            frames.append(compressor.compress(record))
-            size += len(frames[-1])
-            if size >= BATCH_BYTES:
-                yield pd.DataFrame({"frame": frames})
-                frames, size = [], 0
-        yield pd.DataFrame({"frame": frames})
+def _sample(records: Iterator[bytes]) -> list[bytes]:
+    """The next records, as many as a dictionary is made from."""
+    first, size = [], 0
+    for record in records:
+        first.append(record)
+        size += min(len(record), SAMPLE_RECORD_BYTES)
+        if size >= SAMPLE_BYTES:
+            break
+    return first
+
+
+def _archive(records: Iterator[bytes], first: list[bytes]) -> Iterator[bytes]:
+    """The batches of one archive: a dictionary made from ``first``, then frames until it is full."""
+    shared = _dictionary(first)
+    content = shared.as_bytes()
+    compressor = zstandard.ZstdCompressor(level=LEVEL, dict_data=shared, write_checksum=True)
+    frames, size, batches = [struct.pack("<II", DICTIONARY_FRAME, len(content)) + content], 0, 0
+    for record in records:
+        frames.append(compressor.compress(record))
+        size += len(frames[-1])
+        if size >= BATCH_BYTES:
+            yield b"".join(frames)
+            frames, size, batches = [], 0, batches + 1
+            if batches == ARCHIVE_BATCHES:
+                return
+    if frames:
+        yield b"".join(frames)
+
+
+def _batches(date: str):
+    """Records of a task as batches of frames; every ``ARCHIVE_BATCHES`` of them are an archive."""
+
+    def write(pages: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        records = (_record(*row, date) for p in pages for row in zip(p["page_id"], p["url"], p["payload"], p["refers_to"]))
+        while first := _sample(records):
+            records = chain(first, records)
+            for batch in _archive(records, first):
+                yield pd.DataFrame({"frames": [batch]})
 
     return write
 
@@ -116,10 +130,15 @@ def with_references(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
 
 
 def write_archives(pages: DataFrame, path: str, least_bytes: int = 0) -> None:
-    """Write one archive per task into the new folder ``path``, in any store that Spark writes to."""
+    """Write archives into the new folder ``path``, in any store that Spark writes to.
+
+    A task starts its next archive, with a dictionary of its own, once one holds
+    about 64 MB. Only a single record that is larger makes a larger archive.
+    """
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    frames = with_references(pages, least_bytes).mapInPandas(_frames(date), "frame binary")
-    frames.select(F.col("frame").cast("string")).write.option("lineSep", EMPTY_FRAME).text(path)
+    batches = with_references(pages, least_bytes).mapInPandas(_batches(date), "frames binary")
+    writer = batches.select(F.col("frames").cast("string")).write.option("lineSep", EMPTY_FRAME)
+    writer.option("maxRecordsPerFile", ARCHIVE_BATCHES).text(path)
 
 
 def _read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -40,3 +40,24 @@ def test_one_shard_a_giant_row_and_no_rows(spark):
     assert set(shards(spark, [("a", 1, ""), ("b", 2, "")], 100)) == {""}
     assert max(len(v) for v in shards(spark, [("giant", 1000, "")] + [(f"k{i}", 1, "") for i in range(50)], 20).values()) <= 20
     assert shards(spark, [], 10) == {}
+
+
+def test_whole_rows_are_written_by_shard(spark, tmp_path):
+    rows = [(f"k{i % 40}" if i % 3 else None, i, None if i % 7 == 0 else 10, "own") for i in range(300)]
+    df = spark.createDataFrame(rows, "key string, n long, size long, shard string")
+    back = sharding.write_shards(df, "key", F.col("size"), f"{tmp_path}/a", 200)
+    found = back.collect()
+    assert back.columns == ["key", "n", "size", "shard", "shard_"]
+    assert sorted((r[:4] for r in found), key=lambda r: r[1]) == rows
+    held = {}
+    for r in found:
+        held[r[4]] = held.get(r[4], 0) + (r[2] or 0)
+    assert len(held) > 10 and max(held.values()) <= 200
+    one = sharding.write_shards(df.drop("shard"), "key", F.col("size"), f"{tmp_path}/b")
+    assert {r.shard for r in one.collect()} == {""}
+    assert sharding.write_shards(df.limit(0), "key", F.col("size"), f"{tmp_path}/c").count() == 0
+
+
+def test_documents(spark, as_table):
+    root = as_table("documents", [(1, "é", "a"), (2, None, "b"), (3, "", None)], "doc_id long, text string, source string")
+    assert sorted(map(tuple, sharding.shard_documents(spark, root).collect())) == [(1, 2, "", 2, 3), (2, 0, "", 2, 3), (3, 0, "", 2, 3)]

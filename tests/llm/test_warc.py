@@ -5,8 +5,10 @@ from __future__ import annotations
 import base64
 import glob
 import hashlib
+import random
 import struct
 
+import pandas as pd
 import zstandard
 
 from tabguard.llm import warc
@@ -58,3 +60,16 @@ def test_small_payloads_are_all_stored_and_no_pages_make_no_records(spark, tmp_p
     assert {r.page_id: r.refers_to for r in warc.read_archives(spark, f"{tmp_path}/a").collect()} == {1: None, 2: None, 3: 4, 4: None}
     warc.write_archives(pages.limit(0), f"{tmp_path}/none")
     assert warc.read_archives(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_a_full_archive_is_followed_by_another(monkeypatch):
+    monkeypatch.setattr(warc, "BATCH_BYTES", 2000)
+    monkeypatch.setattr(warc, "ARCHIVE_BATCHES", 2)
+    rng = random.Random(5)
+    rows = [(i, "u", rng.randbytes(rng.choice([10, 3000])).hex(), "") for i in range(60)]
+    pages = pd.DataFrame({"page_id": [r[0] for r in rows], "url": "u", "payload": [r[2].encode() for r in rows], "refers_to": None})
+    batches = [b for part in warc._batches("2026-01-01T00:00:00Z")(iter([pages])) for b in part["frames"]]
+    archives = [b"".join(batches[i : i + 2]) for i in range(0, len(batches), 2)]
+    assert len(archives) > 5
+    found = pd.concat(warc._read(iter([pd.DataFrame({"content": archives})])))
+    assert found["page_id"].tolist() == list(range(60))
