@@ -1,9 +1,9 @@
 """Nearest neighbours by inner product from balanced posting lists.
 
 Vectors are clustered into lists of like size. A vector near the boundary of
-several clusters is put into each of their lists. A query takes the lists in
-order of their centroids' distance until they hold enough vectors, and those not
-much farther, and is compared with every vector in them.
+several clusters is put into each of their lists. The centroids are linked into
+a graph that is held in memory and followed towards a query to find its nearest
+lists. Those not much farther than the last one it needs are searched in full.
 """
 
 from __future__ import annotations
@@ -22,14 +22,18 @@ from tabguard.sources.tables import read_table
 
 NEAREST = 20
 QUERY_EVERY = 20
-#: Vectors that the clusters are fitted on, most clusters, and vectors for each cluster.
-SAMPLE, MOST_LISTS, LIST_SIZE = 20_000, 2048, 256
+#: Vectors that the clusters are fitted on, most clusters (about), and vectors for each cluster.
+SAMPLE, MOST_LISTS, LIST_SIZE = 65_536, 16_384, 256
 #: A vector is put into at most so many lists, whose centroids are at most so many times as far as its nearest.
 COPIES, COPY_RATIO = 8, 1.3
 #: A query searches lists whose centroids are at most so many times as far as the last one it needs, and so many at least.
 SEARCH_RATIO, LEAST_SEARCHED = 1.15, 48
-#: Queries whose lists are given out at once.
-ASKED = 64
+#: Lists that the graph is first asked for. A query that needs more asks again for four times as many.
+REACH = 96
+#: Near centroids among which the links of a centroid are chosen.
+LINK_CHOICE = 48
+#: Vectors that are put into lists at once, and queries whose lists are given out at once.
+PLACED, ASKED = 256, 64
 #: Vectors or queries of one list that meet in one task.
 BLOCK = 20_000
 
@@ -39,35 +43,140 @@ def _distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(squares, 0))
 
 
+def _clusters(points: np.ndarray, most: int, rng: np.random.Generator) -> np.ndarray:
+    """Means of clusters of at most ``most`` points, made by splitting larger ones again and again."""
+    left, means = [np.arange(len(points))], []
+    while left:
+        rows = left.pop()
+        own = _split(points[rows], min(16, -(-len(rows) // most)), rng)
+        parts = [rows[own == c] for c in np.unique(own)]
+        if len(parts) == 1:
+            means.append(points[rows].mean(axis=0))
+        else:
+            left += parts
+    return np.array(means)
+
+
+def _split(points: np.ndarray, parts: int, rng: np.random.Generator, steps: int = 12) -> np.ndarray:
+    """A cluster for each point, out of ``parts`` of like size."""
+    own = np.zeros(len(points), dtype=np.int64)
+    if parts < 2:
+        return own
+    centroids = points[rng.choice(len(points), parts, replace=False)]
+    sizes = np.full(parts, len(points) / parts)
+    for _ in range(steps):
+        # A cluster over the mean size counts as farther away, so sizes draw level.
+        own = (_distances(points, centroids) * (sizes / sizes.mean()) ** 0.1).argmin(axis=1)
+        sizes = np.bincount(own, minlength=parts).astype(float)
+        sums = (own == np.arange(parts)[:, None]).astype(float) @ points
+        centroids[sizes > 0] = sums[sizes > 0] / sizes[sizes > 0, None]
+        sizes = np.maximum(sizes, 1)
+    return own
+
+
+@dataclass
+class CentroidGraph:
+    """Centroids and links between them, over which those nearest to a point are found.
+
+    A centroid is linked to near ones in different directions: a link is left
+    out if another one leads closer to its end. So a tight group has links to
+    its surroundings too. All links go both ways, and a ring through all
+    centroids connects whatever else would lie apart. Searches start from
+    centroids that are far from each other, so that every region has one.
+    """
+
+    centroids: np.ndarray
+    entries: np.ndarray
+    #: The links of centroid i are ``ends[first[i] : first[i + 1]]``.
+    first: np.ndarray
+    ends: np.ndarray
+
+    @classmethod
+    def link(cls, centroids: np.ndarray, rng: np.random.Generator) -> CentroidGraph:
+        n = len(centroids)
+        choice = min(LINK_CHOICE, n - 1)
+        ring = rng.permutation(n)
+        pairs = [ring * n + np.roll(ring, 1)]
+        for at in range(0, n if choice else 0, 256):
+            ways = _distances(centroids[at : at + 256], centroids)
+            ways[np.arange(len(ways)), np.arange(at, at + len(ways))] = np.inf
+            near = np.argpartition(ways, choice - 1, axis=1)[:, :choice]
+            near = np.take_along_axis(near, np.take_along_axis(ways, near, axis=1).argsort(axis=1), axis=1)
+            ways, ends = np.take_along_axis(ways, near, axis=1), centroids[near]
+            squares = (ends**2).sum(axis=2)
+            among = squares[:, :, None] + squares[:, None] - 2 * ends @ ends.transpose(0, 2, 1)
+            kept = np.zeros(near.shape, dtype=bool)
+            for j in range(choice):
+                kept[:, j] = ~((among[:, j] < ways[:, j, None] ** 2) & kept).any(axis=1)
+            row, column = np.nonzero(kept)
+            pairs.append((at + row) * n + near[row, column])
+        start, end = np.divmod(np.concatenate(pairs), n)
+        start, end = np.divmod(np.unique(np.concatenate([start * n + end, end * n + start])), n)
+        # Each entry is the centroid farthest from all entries before it.
+        entries, nearest = [0], _distances(centroids, centroids[:1])[:, 0]
+        while len(entries) < min(n, max(64, 2 * int(n**0.5))):
+            entries.append(int(nearest.argmax()))
+            nearest = np.minimum(nearest, _distances(centroids, centroids[entries[-1:]])[:, 0])
+            nearest[entries] = -1
+        return cls(centroids, np.array(entries), np.searchsorted(start, np.arange(n + 1)), end)
+
+    def _ways(self, points: np.ndarray, row: np.ndarray, at: np.ndarray) -> np.ndarray:
+        out = np.empty(len(row))
+        for i in range(0, len(row), 1 << 15):
+            part = slice(i, i + (1 << 15))
+            out[part] = np.sqrt(((points[row[part]] - self.centroids[at[part]]) ** 2).sum(axis=1))
+        return out
+
+    def nearest(self, points: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ``width`` nearest centroids found for each point, and their distances, nearest first.
+
+        The links of the nearest ones known are followed until they lead to
+        none that is nearer. All centroids are found if ``width`` is their number.
+        """
+        n, k = len(points), len(self.centroids)
+        row, at = np.repeat(np.arange(n), len(self.entries)), np.tile(self.entries, n)
+        seen = np.zeros((n, k), dtype=bool)
+        seen[row, at] = True
+        ways, followed = self._ways(points, row, at), np.zeros(len(row), dtype=bool)
+        while True:
+            order = np.lexsort((at, ways, row))
+            place = np.arange(len(row)) - np.searchsorted(row[order], np.arange(n))[row[order]]
+            order = order[place < width]
+            row, at, ways, followed = row[order], at[order], ways[order], followed[order]
+            if followed.all():
+                return at.reshape(n, -1), ways.reshape(n, -1)
+            origin, start = row[~followed], at[~followed]
+            links = self.first[start + 1] - self.first[start]
+            step = np.arange(links.sum()) - np.repeat(np.cumsum(links) - links, links)
+            to, origin = self.ends[np.repeat(self.first[start], links) + step], np.repeat(origin, links)
+            fresh = ~seen[origin, to]
+            origin, to = np.divmod(np.unique(origin[fresh] * k + to[fresh]), k)
+            seen[origin, to] = True
+            followed = np.concatenate([np.ones(len(row), dtype=bool), np.zeros(len(to), dtype=bool)])
+            ways = np.concatenate([ways, self._ways(points, origin, to)])
+            row, at = np.concatenate([row, origin]), np.concatenate([at, to])
+
+
 @dataclass
 class Lists:
-    """Centroids of the lists; at most ``MOST_LISTS`` rows.
+    """The graph of the lists' centroids, which are never more than the ``SAMPLE`` vectors they are fitted on.
 
     Vectors get one more component that makes all of them as long as the
     longest, so that the nearest by distance is the one with the largest inner
     product.
     """
 
-    centroids: np.ndarray
+    graph: CentroidGraph
     longest: float
 
     @classmethod
-    def fit(cls, sample: np.ndarray, lists: int, longest: float, steps: int = 12) -> Lists:
-        points = cls.lift(sample, longest)
+    def fit(cls, sample: np.ndarray, lists: int, longest: float) -> Lists:
         rng = np.random.default_rng(7)
-        centroids = points[rng.choice(len(points), min(lists, len(points)), replace=False)]
-        sizes = np.full(len(centroids), len(points) / len(centroids))
-        for _ in range(steps):
-            distance = _distances(points, centroids)
-            # A cluster over the mean size counts as farther away, so sizes draw level.
-            own = (distance * (sizes / sizes.mean()) ** 0.1).argmin(axis=1)
-            sizes = np.bincount(own, minlength=len(centroids)).astype(float)
-            sums = np.zeros_like(centroids)
-            np.add.at(sums, own, points)
-            filled = sizes > 0
-            centroids[filled] = sums[filled] / sizes[filled, None]
-            sizes = np.maximum(sizes, 1)
-        return cls(centroids, longest)
+        centroids = _clusters(cls.lift(sample, longest), -(-len(sample) // lists), rng)
+        return cls(CentroidGraph.link(centroids, rng), longest)
+
+    def __len__(self) -> int:
+        return len(self.graph.centroids)
 
     @staticmethod
     def lift(vectors: np.ndarray, longest: float) -> np.ndarray:
@@ -76,12 +185,9 @@ class Lists:
 
     def place(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Row and list of every copy of the ``vectors``, and whether it is the one in the nearest list."""
-        distance = _distances(self.lift(vectors, self.longest), self.centroids)
-        k = min(COPIES, distance.shape[1])
-        near = np.argpartition(distance, k - 1, axis=1)[:, :k]
-        ways = np.take_along_axis(distance, near, axis=1)
-        found = np.nonzero(ways <= COPY_RATIO * ways.min(axis=1, keepdims=True) + 1e-12)
-        return found[0], near[found], found[1] == ways.argmin(axis=1)[found[0]]
+        near, ways = (found[:, :COPIES] for found in self.graph.nearest(self.lift(vectors, self.longest), min(2 * COPIES, len(self))))
+        found = np.nonzero(ways <= COPY_RATIO * ways[:, :1] + 1e-12)
+        return found[0], near[found], found[1] == 0
 
     def search(self, queries: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Row and list for every list that one of the ``queries`` needs.
@@ -91,13 +197,18 @@ class Lists:
         itself may be among them. If all lists hold fewer, all are searched.
         """
         lengths = np.maximum(np.linalg.norm(queries, axis=1, keepdims=True), 1e-300)
-        distance = _distances(np.pad(queries / lengths * self.longest, ((0, 0), (0, 1))), self.centroids)
-        order = np.argsort(distance, axis=1, kind="stable")
-        ways = np.take_along_axis(distance, order, axis=1)
-        short = (np.cumsum(sizes[order], axis=1) <= NEAREST).sum(axis=1, keepdims=True)
-        last = np.take_along_axis(ways, np.minimum(short, len(sizes) - 1), axis=1)
-        found = np.nonzero((ways <= SEARCH_RATIO * last + 1e-12) | (np.arange(len(sizes)) < LEAST_SEARCHED))
-        return found[0], order[found]
+        points = np.pad(queries / lengths * self.longest, ((0, 0), (0, 1)))
+        left, width, rows, lists = np.arange(len(points)), min(REACH, len(self)), [], []
+        while len(left):
+            near, ways = self.graph.nearest(points[left], width)
+            short = (np.cumsum(sizes[near], axis=1) <= NEAREST).sum(axis=1)
+            last = np.take_along_axis(ways, np.minimum(short, width - 1)[:, None], axis=1)
+            enough = (short < width) | (width == len(self))
+            row, column = np.nonzero(((ways <= SEARCH_RATIO * last + 1e-12) | (np.arange(width) < LEAST_SEARCHED)) & enough[:, None])
+            rows.append(left[row])
+            lists.append(near[row, column])
+            left, width = left[~enough], min(4 * width, len(self))
+        return np.concatenate(rows), np.concatenate(lists)
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -157,8 +268,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame) -> DataFrame:
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), 2048):
-                part = batch.iloc[at : at + 2048]
+            for at in range(0, len(batch), PLACED):
+                part = batch.iloc[at : at + PLACED]
                 rows, found, nearest = lists.value.place(_stack(part["vector"]))
                 yield part.iloc[rows].assign(list=found, nearest=nearest)
 
@@ -172,7 +283,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame) -> DataFrame:
     posted = saved(vectors.mapInPandas(place, "vec_id long, vector array<double>, list long, nearest boolean"), "posting_lists")
     # An id with several vectors counts once.
     held = posted.where("nearest").groupBy("vec_id").agg(F.min("list").alias("list")).groupBy("list").count().collect()
-    sizes = np.zeros(len(lists.value.centroids), dtype=np.int64)
+    sizes = np.zeros(len(lists.value), dtype=np.int64)
     sizes[[r["list"] for r in held]] = [r["count"] for r in held]
     asked = saved(
         queries.dropDuplicates(["vec_id"]).select(F.col("vec_id").alias("query_id"), "vector").mapInPandas(search, "query_id long, vector array<double>, list long"),

@@ -61,6 +61,30 @@ def test_outliers_and_small_groups_among_hundreds_of_lists(spark, monkeypatch):
     assert np.mean([hits[q] for q in asked if q >= 300]) >= 0.95
 
 
+def test_the_graph_finds_the_lists_among_thousands():
+    rng = np.random.default_rng(5)
+    points = rng.normal(size=(80, 16))[rng.integers(0, 80, 20_000)] + 0.7 * rng.normal(size=(20_000, 16))
+    # A tight group far from everything, large enough for lists that are all near each other.
+    points[:600] = 9 + 0.01 * rng.normal(size=(600, 16))
+    lists = search.Lists.fit(points, 2000, float(np.linalg.norm(points, axis=1).max()))
+    assert len(lists) >= 2000
+    row, found, nearest = lists.place(points)
+    sizes = np.bincount(found[nearest], minlength=len(lists))
+    held = np.zeros((len(points), len(lists)), dtype=bool)
+    held[row, found] = True
+    asked = np.concatenate([np.arange(0, 600, 60), np.arange(600, 20_000, 200)])
+    row, found = lists.search(points[asked], sizes)
+    hits = []
+    for i, q in enumerate(asked):
+        scores = points @ points[q]
+        scores[q] = -np.inf
+        hits.append(held[np.argsort(-scores)[: search.NEAREST]][:, found[row == i]].any(axis=1).mean())
+    assert np.mean(hits) >= 0.95 and np.mean(hits[:10]) >= 0.9
+    assert len(found) < 150 * len(asked)
+    everything, _ = lists.graph.nearest(lists.lift(points[:2], lists.longest), len(lists))
+    assert [len(set(r)) for r in everything.tolist()] == [len(lists)] * 2
+
+
 def test_ties_lengths_and_odd_vectors(spark):
     rng = np.random.default_rng(3)
     good = {i: [1.0, 2.0] if i % 3 == 0 else rng.normal(size=2).tolist() for i in range(0, 90)}
