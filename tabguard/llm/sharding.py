@@ -18,6 +18,8 @@ from tabguard.llm.storage import lookup, release, saved
 from tabguard.sources.tables import read_table, run_dir
 
 SHARD_BYTES = 64 << 20
+#: Whole rows are stored twice for a while, so they are packed tightly.
+CODEC = "zstd"
 #: Bits that one pass over the rows looks ahead below the expected depth.
 LOOK_AHEAD = 6
 ADDRESS_BITS = 128
@@ -101,9 +103,9 @@ def write_shards(rows: DataFrame, key: str, size: Column, path: str, max_bytes:
     while name in (c.lower() for c in rows.columns):
         name += "_"
     # Addresses depend on the rows' places, so rows and addresses are stored together.
-    placed = saved(rows.select(F.struct("*").alias("row"), F.coalesce(size, F.lit(0)).cast("long").alias("n_bytes"), address(key).alias("address")), "addressed_rows")
+    placed = saved(rows.select(F.struct("*").alias("row"), F.coalesce(size, F.lit(0)).cast("long").alias("n_bytes"), address(key).alias("address")), "addressed_rows", compression=CODEC)
     shards = _with_shards(placed, max_bytes).select("row.*", F.col("shard").alias(name))
-    shards.repartition(name).write.partitionBy(name).parquet(path)
+    shards.repartition(name).write.partitionBy(name).option("compression", CODEC).parquet(path)
     release(placed)
     # With the schema given, a shard's bits are not taken for a number.
     written = rows.sparkSession.read.schema(shards.schema).parquet(path)

@@ -18,14 +18,16 @@ FILTER_BITS = 1 << 26
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
-def saved(df: DataFrame, job: str) -> DataFrame:
+def saved(df: DataFrame, job: str, **options: str) -> DataFrame:
     """Write ``df`` to a new table below ``spark.checkpoint.dir`` and read it back.
 
+    ``options`` go to the Parquet writer.
+
     What follows no longer depends on the executors that made the rows, and
     several readers share one computation.
     """
     path = run_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     table = df.sparkSession.read.schema(df.schema).parquet(path)
     _folders[table] = path
     return table
