@@ -34,21 +34,20 @@ def latest_labels(outcomes: DataFrame, key: str = "request_id") -> DataFrame:
 def confusion(scored: DataFrame, classes: Sequence, actual: str = "actual", predicted: str = "predicted") -> DataFrame:
     """Rows per (actual, predicted) over the full class grid, zeros included.
 
-    The grid is added to the counts, not joined with them: a join would test
-    predictions for NULL below the count, and so work them out twice.
+    Rows are counted here and now. Metrics read the counts several times, and on
+    a plan Spark would predict every row again for each, and more than once where
+    a metric compares or joins predictions.
     """
-    spark = scored.sparkSession
-    label_type = scored.schema[actual].dataType
-    counts = scored.groupBy(F.col(actual).alias("actual"), F.col(predicted).alias("predicted")).agg(
-        F.count(F.lit(1)).alias("n"), F.lit(False).alias("in_grid")
+    fields = scored.schema
+    known = scored.where(F.col(actual).isin(list(classes))).groupBy(F.col(actual), F.col(predicted)).agg(F.count(F.lit(1)))
+    counts = {(a, p): n for a, p, n in known.collect()}
+    grid = dict.fromkeys((a, p) for a in classes for p in classes)
+    return scored.sparkSession.createDataFrame(
+        [(*cell, counts.get(cell, 0)) for cell in grid],
+        T.StructType([
+            T.StructField("actual", fields[actual].dataType), T.StructField("predicted", fields[predicted].dataType), T.StructField("n_rows", T.LongType())
+        ]),
     )
-    grid = spark.createDataFrame(
-        [(a, p) for a in classes for p in classes],
-        T.StructType([T.StructField("actual", label_type), T.StructField("predicted", label_type)]),
-    )
-    cells = grid.select("actual", "predicted", F.lit(0).cast("long").alias("n"), F.lit(True).alias("in_grid")).unionByName(counts)
-    summed = cells.groupBy("actual", "predicted").agg(F.sum("n").alias("n_rows"), F.max("in_grid").alias("in_grid"))
-    return summed.where("in_grid").drop("in_grid")
 
 
 def per_class(conf: DataFrame) -> DataFrame:

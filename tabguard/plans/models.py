@@ -113,7 +113,6 @@ def evaluate_bundle(spark: SparkSession, bundle: B.Bundle, p: PP.Prepared, out_d
 
 def save_evaluation(bundle: B.Bundle, preds: DataFrame, out_dir: str) -> DataFrame:
     conf = EV.confusion(preds.select(F.col("target").alias("actual"), F.col("prediction").alias("predicted")), bundle.labels)
-    conf = conf.persist()
     conf.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/confusion_matrix")
     rows = EV.evaluation_rows(conf)
     report = EV.classification_report(conf)
