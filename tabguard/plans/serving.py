@@ -10,7 +10,7 @@ from tabguard.functions.columns import utc_date
 from tabguard.operators import evaluate as EV
 from tabguard.operators import score as SC
 from tabguard.operators import serving as SV
-from tabguard.sources.tables import read_table, run_dir
+from tabguard.sources.tables import read_table, run_dir, stored
 
 PRODUCTION_MODEL = 103
 WIDTH = 20
@@ -133,6 +133,8 @@ def compare_model_versions(spark: SparkSession, root: str) -> DataFrame:
     per_model = ev.groupBy("model_id", "actual", F.col("prediction").alias("predicted")).agg(
         F.count(F.lit(1)).alias("n_rows")
     )
+    # Three counts below are read from these few rows; without this, each would score all requests again.
+    per_model = stored(per_model, "model_counts")
     support = per_model.groupBy("model_id", F.col("actual").alias("c")).agg(F.sum("n_rows").alias("sup"))
     predicted = per_model.groupBy("model_id", F.col("predicted").alias("c")).agg(F.sum("n_rows").alias("pred"))
     tp = per_model.where(F.col("actual") == F.col("predicted")).select("model_id", F.col("actual").alias("c"), F.col("n_rows").alias("tp"))
