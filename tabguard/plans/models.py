@@ -38,8 +38,7 @@ def _labels(p: PP.Prepared) -> list:
 
 
 def train_bundle(spark: SparkSession, p: PP.Prepared, algorithm: str = "random_forest", params: dict | None = None) -> B.Bundle:
-    scaled = p.scaled().persist()
-    model = TR.fit(scaled.where(F.col("split") == "train"), p.features, algorithm, params)
+    model = TR.fit(p.scaled().where(F.col("split") == "train"), p.features, algorithm, params)
     return B.Bundle(model, p.params, _labels(p), p.features)
 
 
