@@ -9,6 +9,7 @@ from tabguard.functions.columns import col, drift_score, missing
 from tabguard.operators import profile as P
 from tabguard.operators import validate as V
 from tabguard.sources import reports as R
+from tabguard.sources.tables import stored
 
 
 def batch_reports(df: DataFrame, contract: V.Contract, batch_col: str = "batch_id") -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -20,7 +21,8 @@ def batch_reports(df: DataFrame, contract: V.Contract, batch_col: str = "batch_i
     """
     columns = P.profile_columns(df)
     summary, findings = V.batch_validation(df.sparkSession, df, contract, columns, batch_col)
-    profiles = P.batch_profiles(df, batch_col, columns)
+    # Reports and baselines both read the profiles, whose exact quartiles take several passes over all values.
+    profiles = stored(P.batch_profiles(df, batch_col, columns), "batch_profiles")
 
     issue = F.struct("group", "order", "side", "check", "column_name", "severity", "n_violations")
     listed = F.transform(F.array_sort(F.collect_list(issue)), lambda r: F.struct(*[r[f.name].alias(f.name) for f in R.ISSUE.fields]))
